@@ -407,6 +407,8 @@ LOG_COLUMNS = ["origin", "origin_id", "utilizador_id", "text", "datahora", "mode
 def write_sentiment_log(c: Chain, wh: Warehouse, origins: list[str] | None = None) -> DataFrame:
     """Write the cleaned tables and the sentiment log of ``origins``; returns the log."""
     chosen = origins or sentiment.ORIGINS
+    if len(chosen) > 1:
+        c.cleaned_all  # clean every source in one pass before splitting
     cleaned = {"feeds": c.cleaned_feeds, "comentarios": c.cleaned_comments,
                "feedback": c.cleaned_feedback, "vendas": c.cleaned_sales}
     for o in chosen:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, 0, 0, 0)
 UNKNOWN_USER = 1
 
 
+class TextSource(NamedTuple):
+    origin: str
+    df: DataFrame
+
+
 def resolve_feedback_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Adds utilizador_id: the lowest user id whose e-mail equals the feedback
     e-mail exactly; empty, NULL or unmatched e-mails give the unknown user."""
@@ -45,6 +51,7 @@ class Chain:
         self._stopwords = stopwords
         self._translations = translations
         self._word_forms = word_forms
+        self._single: dict[str, DataFrame] = {}
 
     # -- silver --------------------------------------------------------------
     @cached_property
@@ -88,33 +95,80 @@ class Chain:
         return self.accepted_sales.withColumn("valor", F.col("quantidade") * F.col("valor_unitario"))
 
     # -- text ----------------------------------------------------------------
+    # The four sources are cleaned together, once, and checkpointed: the
+    # result feeds both the cleaned tables and the sentiment log.
     @cached_property
     def text_resources(self) -> cleaning.TextResources:
         return cleaning.TextResources.from_sample(self.spark, self.raw.amostra_rotulada, self._stopwords,
                                                   self._translations, self._word_forms)
 
     @cached_property
+    def cleaned_all(self) -> DataFrame:
+        """Cleaned text of all four sources in one pass over their union.
+
+        Columns: origin, r_id, f0, f1 (feeds: titulo and sumario; the others:
+        their one text field and NULL), idioma, datahora, utilizador_id.
+        """
+        return self._clean_union([p.df for p in self._all_parents()])
+
+    def _all_parents(self) -> list[TextSource]:
+        none = F.lit(None).cast("string")
+        no_user = F.lit(None).cast("bigint")
+        parts = [
+            self.typed_feeds.select(F.lit("feeds").alias("origin"), F.col("bronze_id").alias("r_id"),
+                                    F.col("titulo").alias("f0"), F.col("sumario").alias("f1"), "datahora",
+                                    no_user.alias("utilizador_id")),
+            self.accepted_comments.select(F.lit("comentarios").alias("origin"), F.col("bronze_id").alias("r_id"),
+                                          F.col("texto").alias("f0"), none.alias("f1"), "datahora",
+                                          no_user.alias("utilizador_id")),
+            self.feedback_users.select(F.lit("feedback").alias("origin"), F.col("object_id").alias("r_id"),
+                                       F.col("comentarios").alias("f0"), none.alias("f1"), "datahora",
+                                       "utilizador_id"),
+            self.accepted_sales.select(F.lit("vendas").alias("origin"), F.col("bronze_id").alias("r_id"),
+                                       F.col("comentario").alias("f0"), none.alias("f1"), "datahora",
+                                       "utilizador_id"),
+        ]
+        return [TextSource(o, df) for o, df in zip(("feeds", "comentarios", "feedback", "vendas"), parts)]
+
+    def _clean_union(self, parts: list[DataFrame]) -> DataFrame:
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        keyed = union.withColumn("_k", F.struct("origin", "r_id"))
+        cleaned = cleaning.clean_fields(keyed, "_k", ["f0", "f1"], self.text_resources)
+        return cleaned.drop("_k").checkpoint(eager=True)
+
+    def cleaned_only(self, origin: str) -> DataFrame:
+        """Cleaned rows of one source, without cleaning the others."""
+        if "cleaned_all" in self.__dict__:
+            return self.cleaned_all.where(F.col("origin") == origin)
+        if origin not in self._single:
+            self._single[origin] = self._clean_union([self._parents(origin)])
+        return self._single[origin]
+
+    def _parents(self, origin: str) -> DataFrame:
+        return [p for p in self._all_parents() if p.origin == origin][0].df
+
+    def _cleaned(self, origin: str, names: list[str], keep: list[str]) -> DataFrame:
+        rows = self.cleaned_only(origin)
+        fields = [F.col(f"f{i}").alias(n) for i, n in enumerate(names)]
+        return rows.select("r_id", *fields, "idioma", *keep)
+
+    @property
     def cleaned_feeds(self) -> DataFrame:
-        parents = self.typed_feeds.select("bronze_id", "titulo", "sumario", "datahora")
-        return cleaning.cleaned_rows(parents, "bronze_id", ["titulo", "sumario"], self.text_resources,
-                                     keep=["datahora"])
+        return self._cleaned("feeds", ["titulo", "sumario"], ["datahora"])
 
-    @cached_property
+    @property
     def cleaned_comments(self) -> DataFrame:
-        parents = self.accepted_comments.select("bronze_id", "texto", "datahora")
-        return cleaning.cleaned_rows(parents, "bronze_id", ["texto"], self.text_resources, keep=["datahora"])
+        return self._cleaned("comentarios", ["texto"], ["datahora"])
 
-    @cached_property
+    @property
     def cleaned_feedback(self) -> DataFrame:
-        parents = self.feedback_users.select("object_id", "comentarios", "datahora", "utilizador_id")
-        return cleaning.cleaned_rows(parents, "object_id", ["comentarios"], self.text_resources,
-                                     keep=["datahora", "utilizador_id"])
+        return self._cleaned("feedback", ["comentarios"], ["datahora", "utilizador_id"])
 
-    @cached_property
+    @property
     def cleaned_sales(self) -> DataFrame:
-        parents = self.accepted_sales.select("bronze_id", "comentario", "datahora", "utilizador_id")
-        return cleaning.cleaned_rows(parents, "bronze_id", ["comentario"], self.text_resources,
-                                     keep=["datahora", "utilizador_id"])
+        return self._cleaned("vendas", ["comentario"], ["datahora", "utilizador_id"])
 
     # -- sentiment -----------------------------------------------------------
     @cached_property
@@ -137,4 +191,5 @@ class Chain:
     @cached_property
     def sentiment_rows(self) -> DataFrame:
         """All four sources scored: the sentiment log without ids (checkpointed)."""
+        self.cleaned_all  # clean the four sources in one pass
         return sentiment.log_rows(self.scorer, *self.sentiment_inputs()).checkpoint(eager=True)

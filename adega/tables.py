@@ -9,7 +9,13 @@ RAW_TABLES = ("produto", "loja", "metodo_pagamento", "utilizador", "venda_bronze
 
 
 class RawTables:
-    """Lazily opened input tables of one folder: ``raw.venda_bronze`` etc."""
+    """Lazily opened input tables of one folder: ``raw.venda_bronze`` etc.
+
+    A table whose scan yields fewer partitions than the session's parallelism
+    (a small file in a single row group) is spread round-robin over all cores,
+    so CPU-heavy parsing is not left to one task.  Large inputs already come in
+    many splits and are read as they are.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -18,7 +24,11 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
+            self._cache[name] = df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
