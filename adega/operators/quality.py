@@ -53,3 +53,25 @@ def foreign_key_orphans(child: DataFrame, references: dict[str, tuple[DataFrame,
         keys = parent.select(F.col(parent_key).alias("valor")).where(F.col("valor").isNotNull())
         parts.append(counts.join(keys, "valor", "left_anti").select(F.lit(col).alias("coluna"), "valor", "n"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# -- reference SQL (DuckDB) over the master tables ------------------------------------------
+MASTER_KEY_VIOLATIONS_SQL = """
+SELECT 'produto' AS tabela, NULL::BIGINT AS id, 'null_key' AS regra, count(*) AS n FROM produto
+  WHERE produto_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'loja', NULL, 'null_key', count(*) FROM loja WHERE loja_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'metodo_pagamento', NULL, 'null_key', count(*) FROM metodo_pagamento
+  WHERE metodo_pagamento_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'utilizador', NULL, 'null_key', count(*) FROM utilizador WHERE utilizador_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'produto', produto_id, 'duplicate_key', count(*) FROM produto WHERE produto_id IS NOT NULL
+  GROUP BY produto_id HAVING count(*) > 1
+UNION ALL SELECT 'loja', loja_id, 'duplicate_key', count(*) FROM loja WHERE loja_id IS NOT NULL
+  GROUP BY loja_id HAVING count(*) > 1
+UNION ALL SELECT 'metodo_pagamento', metodo_pagamento_id, 'duplicate_key', count(*) FROM metodo_pagamento
+  WHERE metodo_pagamento_id IS NOT NULL GROUP BY metodo_pagamento_id HAVING count(*) > 1
+UNION ALL SELECT 'utilizador', utilizador_id, 'duplicate_key', count(*) FROM utilizador WHERE utilizador_id IS NOT NULL
+  GROUP BY utilizador_id HAVING count(*) > 1
+UNION ALL SELECT 'produto', produto_id, 'null_produto', count(*) FROM produto WHERE produto IS NULL GROUP BY produto_id
+UNION ALL SELECT 'utilizador', utilizador_id, 'null_nome', count(*) FROM utilizador WHERE nome IS NULL
+  GROUP BY utilizador_id"""
+

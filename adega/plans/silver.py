@@ -167,3 +167,81 @@ def pending(df: DataFrame, flag_table: DataFrame | None) -> DataFrame:
     if flag_table is not None:
         df = df.drop("extracted", "extracted_on").join(flag_table, "_id", "left")
     return df.where(flags.is_pending())
+
+
+# -- reference SQL (DuckDB) of the typing rules --------------------------------------
+def _sql_empty(c: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in cells.NA_TOKENS)
+    return f"({c} IS NULL OR trim({c}, ' ' || chr(9)) = '' OR {c} IN ({tokens}))"
+
+
+def _sql_int(c: str, type_name: str = "BIGINT") -> str:
+    t = f"trim({c}, ' ' || chr(9))"
+    return (f"CASE WHEN NOT {_sql_empty(c)} AND regexp_full_match({t}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({t} AS {type_name}) END")
+
+
+def _sql_decimal(c: str) -> str:
+    t = f"trim({c}, ' ' || chr(9))"
+    return (f"CASE WHEN NOT {_sql_empty(c)} AND regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def _sql_timestamp(c: str) -> str:
+    t = f"trim({c}, ' ' || chr(9))"
+    text = f"CASE WHEN length({t}) = 10 THEN {t} || ' 00:00:00' ELSE replace({t}, 'T', ' ') END"
+    return (f"CASE WHEN NOT {_sql_empty(c)} AND regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+            f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END")
+
+
+TYPED_SALES_SQL = f"""
+SELECT _id AS bronze_id,
+       {_sql_int('utilizador_id')} AS utilizador_id,
+       {_sql_timestamp('datahora')} AS datahora,
+       {_sql_int('loja_id')} AS loja_id,
+       {_sql_int('produto_id')} AS produto_id,
+       {_sql_int('quantidade', 'INTEGER')} AS quantidade,
+       {_sql_decimal('valor_unitario')} AS valor_unitario,
+       {_sql_int('metodo_pagamento_id')} AS metodo_pagamento_id,
+       CASE WHEN {_sql_empty('comentario')} THEN '' ELSE comentario END AS comentario
+FROM venda_bronze"""
+
+# Accepted sales: every column parsed and every id known to its master table.
+ACCEPTED_SALES_SQL = f"""
+SELECT t.* FROM ({TYPED_SALES_SQL}) t
+WHERE t.utilizador_id IS NOT NULL AND t.datahora IS NOT NULL AND t.loja_id IS NOT NULL
+  AND t.produto_id IS NOT NULL AND t.quantidade IS NOT NULL AND t.valor_unitario IS NOT NULL
+  AND t.metodo_pagamento_id IS NOT NULL
+  AND t.utilizador_id IN (SELECT utilizador_id FROM utilizador)
+  AND t.loja_id IN (SELECT loja_id FROM loja)
+  AND t.produto_id IN (SELECT produto_id FROM produto)
+  AND t.metodo_pagamento_id IN (SELECT metodo_pagamento_id FROM metodo_pagamento)"""
+
+ACCEPTED_COMMENTS_SQL = f"""
+SELECT * FROM (
+  SELECT _id AS bronze_id, {_sql_int('utilizador_id')} AS utilizador_id, {_sql_int('produto_id')} AS produto_id,
+         {_sql_int('loja_id')} AS loja_id, {_sql_timestamp('datahora')} AS datahora
+  FROM comentario_bronze) c
+WHERE utilizador_id IS NOT NULL AND produto_id IS NOT NULL AND loja_id IS NOT NULL AND datahora IS NOT NULL"""
+
+LOAD_SALES_SQL = f"""
+SELECT t.*, list_sort(list_filter([
+         CASE WHEN t.utilizador_id IS NULL THEN 'utilizador_id' END,
+         CASE WHEN t.datahora IS NULL THEN 'datahora' END,
+         CASE WHEN t.loja_id IS NULL THEN 'loja_id' END,
+         CASE WHEN t.produto_id IS NULL THEN 'produto_id' END,
+         CASE WHEN t.quantidade IS NULL THEN 'quantidade' END,
+         CASE WHEN t.valor_unitario IS NULL THEN 'valor_unitario' END,
+         CASE WHEN t.metodo_pagamento_id IS NULL THEN 'metodo_pagamento_id' END,
+         CASE WHEN t.utilizador_id IS NOT NULL AND t.utilizador_id NOT IN (SELECT utilizador_id FROM utilizador) THEN 'orphan_utilizador_id' END,
+         CASE WHEN t.loja_id IS NOT NULL AND t.loja_id NOT IN (SELECT loja_id FROM loja) THEN 'orphan_loja_id' END,
+         CASE WHEN t.produto_id IS NOT NULL AND t.produto_id NOT IN (SELECT produto_id FROM produto) THEN 'orphan_produto_id' END,
+         CASE WHEN t.metodo_pagamento_id IS NOT NULL AND t.metodo_pagamento_id NOT IN (SELECT metodo_pagamento_id FROM metodo_pagamento) THEN 'orphan_metodo_pagamento_id' END
+       ], lambda x: x IS NOT NULL)) AS reasons
+FROM ({TYPED_SALES_SQL}) t"""
+
+# Non-null typed sales ids with no master row, counted per column and value.
+SALES_FOREIGN_KEY_ORPHANS_SQL = f"WITH t AS ({TYPED_SALES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{col}' AS coluna, {col} AS valor, count(*) AS n FROM t "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {table}) GROUP BY 1, 2"
+    for col, (table, key) in SALES_MASTERS.items())
