@@ -46,9 +46,16 @@ class TextResources:
 def clean_fields(df: DataFrame, key: str, fields: list[str], res: TextResources,
                  lang_col: str = "idioma") -> DataFrame:
     """Replace each field of ``fields`` by its cleaned text and add ``lang_col``,
-    the first detected language other than 'auto' across the fields."""
-    staged = df.withColumns({f"_b{i}": text.basic_clean(f) for i, f in enumerate(fields)})
+    the first detected language other than 'auto' across the fields.
+
+    The first cleaning steps (entity decoding, tags, links, case, spaces) are
+    checkpointed once: language detection reads its input twice (tokens to
+    score, rows to label), and without the checkpoint both reads would repeat
+    the upstream typing and the entity decoding.
+    """
     basics = [f"_b{i}" for i in range(len(fields))]
+    staged = (df.withColumns({b: text.basic_clean(f) for b, f in zip(basics, fields)})
+              .drop(*fields).checkpoint(eager=True))
     langs = [f"_l{i}" for i in range(len(fields))]
     staged = res.detector.detect(staged, key, basics, langs)
     for i, f in enumerate(fields):
