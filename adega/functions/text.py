@@ -84,8 +84,8 @@ def remove_stopwords(tokens, words: list[str]) -> Column:
     tokens = _col(tokens)
     if not words:
         return tokens
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    # A long IN list becomes a hash-set lookup (InSet), not a scan per token.
+    return F.filter(tokens, lambda t: ~t.isin(list(words)))
 
 
 def word_tokens(c) -> Column:

@@ -165,7 +165,7 @@ def feedback_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Validity and rejection reasons per submission; rejects go to quarantine."""
     c = _chain(spark, folder)
     wh = _warehouse(spark, "feedback_validate")
-    checked = c.validated_feedback.checkpoint(eager=True)
+    checked = c.validated_feedback
     wh.append(checked.where(~F.col("valid")).select("post_id", "reasons"), "website_feedback_rejeitado")
     return checked.select("post_id", "valid", "reasons")
 
@@ -203,7 +203,7 @@ def load_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Typed comments with reasons; accepted rows go to silver file_csv_comentarios."""
     c = _chain(spark, folder)
     wh = _warehouse(spark, "load_comments")
-    typed = c.typed_comments.checkpoint(eager=True)
+    typed = c.typed_comments
     silver.load_comments(wh, typed, c.run_ts)
     return typed
 

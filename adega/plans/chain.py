@@ -66,9 +66,15 @@ class Chain:
     def accepted_sales(self) -> DataFrame:
         return silver.accepted(self.typed_sales).drop("reasons")
 
+    # Comments and feedback are typed by projections over the scan alone, so
+    # Catalyst would push the "accepted" filter (size(reasons) = 0) below them
+    # and into the scan, inlining every parsing expression into the filter and
+    # parsing each row twice.  Both are materialized once per chain instead; the
+    # filter then reads stored columns.  (Sales carry master joins, which keep
+    # that filter above the parsed columns.)
     @cached_property
     def typed_comments(self) -> DataFrame:
-        return silver.type_comments(self.raw.comentario_bronze)
+        return silver.type_comments(self.raw.comentario_bronze).checkpoint(eager=True)
 
     @cached_property
     def accepted_comments(self) -> DataFrame:
@@ -80,7 +86,7 @@ class Chain:
 
     @cached_property
     def validated_feedback(self) -> DataFrame:
-        return feedback.validate_feedback(feedback.parse_feedback(self.raw.feedback_post))
+        return feedback.validate_feedback(feedback.parse_feedback(self.raw.feedback_post)).checkpoint(eager=True)
 
     @cached_property
     def accepted_feedback(self) -> DataFrame:
