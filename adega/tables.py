@@ -30,7 +30,8 @@ class RawTables:
         sc = self.spark.sparkContext
         hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
         summary = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).getContentSummary(hadoop_path)
-        split_bytes = int(self.spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
+        setting = self.spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+        split_bytes = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
         return summary.getFileCount() < cores and summary.getLength() < cores * split_bytes
 
     def table(self, name: str) -> DataFrame:
