@@ -130,6 +130,7 @@ def export_csv(log: DataFrame, folder: str) -> int:
     if log.isEmpty():
         return 0
     (rows.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
      .csv(folder))
     return int(obs.get.get("n", 0))
