@@ -137,6 +137,10 @@ def export_csv(log: DataFrame, folder: str) -> int:
 
 
 def read_export(spark, folder: str) -> DataFrame:
-    return (spark.read.schema(EXPORT_SCHEMA).option("header", True).option("escape", '"')
-            .option("multiLine", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            .csv(folder))
+    """The export read back typed.  The log's text is never NULL (cleaning makes
+    missing text ''), but CSV cannot tell an empty field from a NULL one, so an
+    empty text field is read back as ''."""
+    df = (spark.read.schema(EXPORT_SCHEMA).option("header", True).option("escape", '"')
+          .option("multiLine", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+          .csv(folder))
+    return df.withColumn("text", F.coalesce(F.col("text"), F.lit("")))
