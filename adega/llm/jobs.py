@@ -1,16 +1,76 @@
-"""One runnable function per corpus job: ``job(spark, folder)`` over the Parquet tables of a folder."""
+"""One runnable function per corpus job: ``job(spark, folder)`` over the Parquet tables of a folder.
+
+Jobs that need a tokenizer read ``byte_bpe_50k.json`` in the folder that the environment
+variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adega.llm.curve_packing import pack_along_curve
+from adega.llm.decontamination import find_benchmark_passages
 from adega.llm.near_duplicates import near_duplicates
+from adega.llm.quality import score_quality
+from adega.llm.secret_scan import find_secrets
+from adega.llm.token_files import read_token_files, write_token_files
+from adega.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_text(name: str = "byte_bpe_50k.json") -> str:
+    """The content of a tokenizer file in TOKENIZER_DIR."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to token files and report, from those files, where each lies and its ids' checksum."""
+    target = fresh_folder(spark, "tokens")
+    write_token_files(_table(spark, folder, "documents"), target, tokenizer_text())
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 1024 ids, similar documents together."""
+    pieces = pack_along_curve(_table(spark, folder, "documents"), tokenizer_text())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and of which items."""
+    found = find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document by a model of the labelled ones."""
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def _span_text(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of each document: counts by kind, a digest of the pattern matches, and all places."""
+    found = find_secrets(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(_span_text(by_pattern), 256).alias("base_sha256"), _span_text(F.col("secrets")).alias("spans"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-duplicates that each document belongs to, and the one document kept of each."""
     return near_duplicates(_table(spark, folder, "documents"))
