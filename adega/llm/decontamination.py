@@ -65,7 +65,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
 
     ``n_words``; ``spans``, the places ``(start, stop)`` of item windows in words,
     counted from 0; ``n_hit``, the words inside any of them; ``items``, the sorted
-    ids (as text) of the items with a window in the document.  Null and blank texts have
+    ids (as text) of the items with a window in the document; ``text_hash``, Spark's
+    ``xxhash64`` of the text, which tells rows with one id apart.  Null and blank texts have
     no words; items without words match nothing; an item without id is matched but
     not listed.  Repeated rows get a row each.  Other columns are ignored.
     """
@@ -98,4 +99,4 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = W
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
                  F.sum("copies").cast("int").alias("copies"))
             .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "items"))
+            .select("doc_id", "text_hash", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "items"))

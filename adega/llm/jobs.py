@@ -7,6 +7,7 @@ variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 
 from adega.llm.curve_packing import pack_along_curve
 from adega.llm.decontamination import find_benchmark_passages
+from adega.llm.katz_model import score_texts
 from adega.llm.near_duplicates import near_duplicates
+from adega.llm.page_archive import base32_sha1, read_headers, read_payloads, write_archive
 from adega.llm.quality import score_quality
 from adega.llm.secret_scan import find_secrets
 from adega.llm.token_files import read_token_files, write_token_files
+from adega.llm.winnowing import compare_with_edits
 from adega.session import fresh_folder
 
 
@@ -37,12 +41,40 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document by a word-pair model of those that are not held out."""
+    return score_texts(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages and report, from the archive, each page's payload, its kind of record and the page it revisits."""
+    target = fresh_folder(spark, "archive")
+    captured = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    write_archive(_table(spark, folder, "pages"), target, captured)
+    payloads = read_payloads(spark, target).select(
+        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
+    return read_headers(spark, target).join(payloads, "digest").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in training sequences of 1024 ids, similar documents together."""
     pieces = pack_along_curve(_table(spark, folder, "documents"), tokenizer_text())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def _entries(fingerprint: str) -> Column:
+    return F.array_join(F.col(fingerprint).cast("array<string>"), " ")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, that of an edited copy, and how like they and the next document's are."""
+    found = compare_with_edits(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        _entries("fingerprint").alias("fingerprint"), _entries("edited_fingerprint").alias("edited_fingerprint"),
+                        "near_edited", "near_next")
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     found = find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
