@@ -19,6 +19,7 @@ from adega.llm.katz_model import score_texts
 from adega.llm.near_duplicates import near_duplicates
 from adega.llm.page_archive import base32_sha1, read_headers, read_payloads, write_archive
 from adega.llm.quality import score_quality
+from adega.llm.repeated_passages import remove_repeated_passages
 from adega.llm.secret_scan import find_secrets
 from adega.llm.token_files import read_token_files, write_token_files
 from adega.llm.winnowing import compare_with_edits
@@ -41,6 +42,14 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    found = remove_repeated_passages(_table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of each document by a word-pair model of those that are not held out."""
     return score_texts(_table(spark, folder, "documents"))

@@ -22,6 +22,15 @@ TEXT_WORDS = np.ones(256, dtype=bool)
 TEXT_WORDS[[9, 10, 11, 12, 13, 32]] = False
 
 
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread every input bit over all 64 bits."""
+    x = x ^ (x >> np.uint64(30))
+    x = x * np.uint64(0xBF58476D1CE4E5B9)
+    x = x ^ (x >> np.uint64(27))
+    x = x * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def _byte_values() -> np.ndarray:
     """A random odd number for each byte; A-Z have those of a-z."""
     values = np.random.default_rng(20240229).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -30,6 +39,7 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUES = _byte_values()
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -41,15 +51,6 @@ def _powers(base: int, n: int) -> np.ndarray:
 _POWERS = [_powers(_BASE, BLOCK_BYTES), _powers(_BASE_INVERSE, BLOCK_BYTES)]
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all 64 bits."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> np.uint64(27))
-    x = x * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the n + 1 offsets of its rows; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -81,22 +82,30 @@ def find_words(data: np.ndarray, offsets: np.ndarray,
 
 
 def hash_words(data: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z taken as a-z."""
+    """A 64-bit hash of each word, A-Z taken as a-z; words must not overlap and come in order."""
     out = np.empty(len(begins), dtype=np.uint64)
     i = 0
     while i < len(begins):
         start = begins[i]
         j = max(i + 1, int(np.searchsorted(stops, start + BLOCK_BYTES, side="right")))
-        n = int(stops[j - 1] - start)
-        up, down = _POWERS if n <= BLOCK_BYTES else (_powers(_BASE, n), _powers(_BASE_INVERSE, n))
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data[start:start + n]] * up[:n], out=sums[1:])
-        a, b = begins[i:j] - start, stops[i:j] - start
-        out[i:j] = (sums[b] - sums[a]) * down[a]
+        out[i:j] = _hash_block(_VALUES[data[start:stops[j - 1]]], begins[i:j] - start, stops[i:j] - start)
         i = j
     return mix(out)
 
 
+def _hash_block(values: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    n = len(values)
+    up, down = _POWERS if n < BLOCK_BYTES else (_powers(_BASE, n + 1), _powers(_BASE_INVERSE, n + 1))
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(values * up[:n], out=sums[1:])
+    return (sums[stops] - sums[begins]) * down[begins]
+
+
+def hash_runs(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of any runs of bytes, with A-Z and a-z apart."""
+    return mix(_hash_block(_BYTE_VALUES[data], begins, begins + lengths))
+
+
 def hash_shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """For each row, the hashes of its runs of ``size`` words; a shorter row is one run, an empty one none."""
     weights = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
