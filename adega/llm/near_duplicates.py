@@ -6,9 +6,10 @@ chunks; by the pigeonhole principle two signatures that differ in fewer than
 differences.  Every way to leave ``ERRORS`` symbols out of a chunk gives a key, so
 all such pairs share a key.  Links are then confirmed on the full shingle sets.
 
-Groups of copies stay linear: equal sets are one representative, a key links its
-members to one centre, and only members that are still apart after that are
-compared with each other, in blocks of bounded size spread over many tasks.
+Groups of copies stay linear: equal sets are one representative, and a key links its
+members to one centre.  Where members of a centre's keys are still apart after that,
+they are compared with each other in blocks of bounded size, spread over many
+tasks, each of which returns no more links than join what was apart.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from adega.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SYMBOLS, ERRORS = 8, 6, 1
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-BLOCK = 2048
+#: Members of a group that are compared with as many others at a time.
+BLOCK = 512
 #: Symbols in which signatures of a link may differ; at a likeness of 0.8 more do so in about one of a million links.
 MAX_DISTANCE = 24
 
@@ -117,34 +119,51 @@ def _confirm(percent: int):
     return run
 
 
-def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of members of one pair of blocks that are in different components and near by signature.
+def _compare(left: list[tuple], right: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """A link for every two labels that any pair of a left and a right member joins.
 
-    The rows come sorted by key, pair of blocks and side; a side has at most about ``BLOCK`` rows.
+    Members are ``(rep, label, shingles)``.  All pairs are compared on their full sets,
+    but for those whose labels an earlier link has joined.
     """
-    def pairs(rows: list[tuple]) -> pa.RecordBatch:
-        left = [r for r in rows if r[2]]
-        right = [r for r in rows if r[3]]
-        a, b = [], []
-        theirs = np.frombuffer(b"".join(r[6] for r in right), np.uint16).reshape(-1, SYMBOLS)
-        ids, labels = np.array([r[4] for r in right], np.int64), np.array([r[5] for r in right], np.int64)
-        for r in left:
-            ok = np.flatnonzero((labels != r[5]) & (ids != r[4]))
-            ok = ok[(theirs[ok] != np.frombuffer(r[6], np.uint16)).sum(axis=1) <= MAX_DISTANCE]
-            a += [r[4]] * len(ok)
-            b += ids[ok].tolist()
-        low, high = np.minimum(a, b).astype(np.int64), np.maximum(a, b).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
-
-    held: list[tuple] = []
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if held and held[0][:2] != row[:2]:
-                yield pairs(held)
-                held = []
-            held.append(row)
-    if held:
-        yield pairs(held)
+    sets = [np.frombuffer(m[2], np.uint64) for m in (*left, *right)]
+    sizes = np.array([len(x) for x in sets])
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    theirs, their_starts = places[starts[len(left)]:], starts[len(left):-1] - starts[len(left)]
+    labels = np.array([m[1] for m in (*left, *right)], np.int64)
+    held = np.zeros(len(values), bool)
+    for i, member in enumerate(left):
+        if (labels[len(left):] == labels[i]).all():
+            continue
+        own = places[starts[i]:starts[i + 1]]
+        held[own] = True
+        shared = np.add.reduceat(held[theirs], their_starts, dtype=np.int64)
+        held[own] = False
+        near = 100 * shared >= percent * (sizes[i] + sizes[len(left):] - shared)
+        for j in np.flatnonzero(near & (labels[len(left):] != labels[i])):
+            if labels[len(left) + j] != labels[i]:
+                yield member[0], right[j][0]
+                labels[labels == labels[len(left) + j]] = labels[i]
+
+
+def _link_blocks(percent: int):
+    """Compares pairs of blocks; rows come sorted by centre and pair of blocks, at most about two blocks of each."""
+    def links(rows: list[tuple]) -> pa.RecordBatch:
+        found = list(_compare([r[4:] for r in rows if r[2]], [r[4:] for r in rows if r[3]], percent))
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and held[0][:2] != row[:2]:
+                    yield links(held)
+                    held = []
+                held.append(row)
+        if held:
+            yield links(held)
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -185,21 +204,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     links = confirmed(nearest)
     labels = connected_components(links)
 
-    apart = buckets.join(labels.withColumnRenamed("id", "rep"), "rep", "left").select(
-        "key", "rep", "members", F.coalesce("component", "rep").alias("label"))
-    mixed = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    spread = (apart.join(mixed.select("key"), "key").withColumn("blocks", blocks).withColumn("own", own)
-              .withColumn("other", other)
-              .select("key", F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("pair"),
-                      (F.col("own") <= F.col("other")).alias("is_left"), (F.col("own") >= F.col("other")).alias("is_right"),
-                      "rep", "label")
-              .join(symbols, "rep").select("key", "pair", "is_left", "is_right", "rep", "label", "symbols"))
-    left_over = (spread.repartition("key", "pair").sortWithinPartitions("key", "pair")
-                 .mapInArrow(_block_pairs, "a long, b long").distinct())
-    labels = connected_components(links.union(confirmed(left_over)))
+    around = buckets.select("centre", "rep").distinct().join(labels.withColumnRenamed("id", "rep"), "rep", "left").select(
+        "centre", "rep", F.coalesce("component", "rep").alias("label"))
+    mixed = around.groupBy("centre").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low <> high")
+    own, other = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"), F.col("other")
+    spread = (around.join(mixed.select("centre", "blocks"), "centre")
+              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("centre", F.concat_ws("-", F.least("own", other), F.greatest("own", other)).alias("pair"),
+                      (F.col("own") <= other).alias("is_left"), (F.col("own") >= other).alias("is_right"), "rep", "label")
+              .join(shingles, "rep").select("centre", "pair", "is_left", "is_right", "rep", "label", "shingles"))
+    more = (spread.repartition("centre", "pair").sortWithinPartitions("centre", "pair")
+            .mapInArrow(_link_blocks(percent), "a long, b long").checkpoint())
+    if not more.isEmpty():
+        labels = connected_components(links.union(more))
 
     groups = reps.select("set_id", "rep").join(labels.withColumnRenamed("id", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("group"))
