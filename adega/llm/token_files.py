@@ -91,17 +91,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, length: int
         with (system.open_output_stream(f"{path}/{name}.arrow") as out, pa.ipc.new_file(out, schema) as ids_file,
               system.open_output_stream(f"{path}/{name}.index.arrow") as out2, pa.ipc.new_file(out2, index) as index_file):
             for part in rows:
-                found = [x + end for x in encoder.encode(part["text"].to_pylist())]
-                sizes = np.array([len(x) // encoder.dtype.itemsize for x in found], np.int64)
+                sizes = []
+                for found in encoder.encode(x.as_py() for x in part["text"]):
+                    sizes.append(len(found) // encoder.dtype.itemsize + 1)
+                    held += found + end
+                    while len(held) >= full:
+                        ids_file.write_batch(batch(bytes(held[:full])))
+                        del held[:full]
+                sizes = np.array(sizes, np.int64)
                 starts = total + np.cumsum(sizes) - sizes
                 index_file.write_batch(pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(starts), pa.array(sizes)], schema=index))
                 total, n_docs = total + int(sizes.sum()), n_docs + len(sizes)
-                for x in found:
-                    held += x
-                    while len(held) >= full:
-                        ids_file.write_batch(batch(bytes(held[:full])))
-                        del held[:full]
             if held:
                 ids_file.write_batch(batch(bytes(held)))
         yield pa.RecordBatch.from_pydict({"part": [task.partitionId()], "file": [name], "n_docs": [n_docs], "n_tokens": [total]})

@@ -5,14 +5,18 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 #: Strings between spaces that a worker remembers the ids of.
-MEMORY = 400_000
+MEMORY = 500_000
 _LONG = 80
-_SPACE_IN_RUN = re.compile(r" (?:\s|$)")
+#: Characters whose pieces are held at a time.
+AT_ONCE = 1_000_000
+#: White space other than single spaces and line breaks between other characters.
+_UNEVEN = re.compile(r"\s(?:\s|$)|[^\S \n]|^\s")
 _CUT = re.compile(r" (?=\S)")
 
 
@@ -20,8 +24,8 @@ class TextEncoder:
     """Encodes texts without special tokens; their strings in a text are ordinary text.
 
     A byte-level tokenizer never joins what stands before a space with the space and
-    the word behind it.  So texts are cut there and each distinct piece is encoded
-    once; other tokenizers get whole texts.  ``dtype`` is the least unsigned type that
+    the word behind it, nor a single line break with either side.  So texts are cut there
+    and each distinct piece is encoded once; other tokenizers get whole texts.  ``dtype`` is the least unsigned type that
     holds every id.
     """
 
@@ -36,30 +40,53 @@ class TextEncoder:
         self.by_piece = (cutter.get("type") == "ByteLevel" and not cutter.get("add_prefix_space")
                          and cutter.get("use_regex", True) and not parts.get("normalizer"))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        if self.by_piece:
+            (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of pieces without white space inside; a line break, always an id of its own, parts them."""
+        width = self.dtype.itemsize
+        for at in range(0, len(pieces), 500):
+            ids = np.frombuffer(self._encode(["\n".join(pieces[at:at + 500]) + "\n"])[0], self.dtype)
+            start, data = 0, ids.tobytes()
+            for stop in (np.flatnonzero(ids == self.line_break) * width).tolist():
+                yield data[start:stop]
+                start = stop + width
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as bytes of ``dtype``; null counts as empty."""
-        texts = [t or "" for t in texts]
-        if not self.by_piece:
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= AT_ONCE:
+                yield from self._encode_some(held)
+                held, size = [], 0
+        yield from self._encode_some(held)
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
+        if not texts or not self.by_piece:
             return self._encode(texts)
-        cut = [(_CUT.split(t) if _SPACE_IN_RUN.search(t) else t.split(" ")) for t in texts]
-        first = self._encode([pieces[0] for pieces in cut])
-        rest = [pieces[1:] for pieces in cut]
-        known = self.known
-        if len(known) > MEMORY:
-            known.clear()
-        new = list(set().union(*rest).difference(known))
-        ids = dict(zip(new, self._encode([" " + piece for piece in new]), strict=True))
-        known.update((piece, found) for piece, found in ids.items() if len(piece) <= _LONG)
-        long = {piece: found for piece, found in ids.items() if len(piece) > _LONG}
-        if long:
-            return [head + b"".join([known.get(p) or long[p] for p in pieces]) for head, pieces in zip(first, rest, strict=True)]
-        return [head + b"".join(map(known.__getitem__, pieces)) for head, pieces in zip(first, rest, strict=True)]
+        even = [not _UNEVEN.search(t) for t in texts]
+        cut = [t.replace("\n", " \n").split(" ") if e else _CUT.split(t) for t, e in zip(texts, even, strict=True)]
+        heads = self._encode([pieces.pop(0) for pieces in cut])
+        new = set().union(*(pieces for pieces, e in zip(cut, even, strict=True) if e)).difference(self.known)
+        lines = [piece for piece in new if piece[0] == "\n"]
+        plain = list(new.difference(lines))
+        ids = dict(zip(plain, self._encode_pieces([" " + piece for piece in plain]), strict=True))
+        line_break = np.array([self.line_break], self.dtype).tobytes()
+        ids.update((piece, line_break + found) for piece, found in
+                   zip(lines, self._encode_pieces([piece[1:] for piece in lines]), strict=True))
+        other = list(set().union(*(pieces for pieces, e in zip(cut, even, strict=True) if not e)).difference(self.known, ids))
+        ids.update(zip(other, self._encode([" " + piece for piece in other]), strict=True))
+        if len(self.known) < MEMORY:  # frequent pieces come early
+            self.known.update((piece, found) for piece, found in ids.items() if len(piece) <= _LONG)
+        return [head + b"".join([self.known.get(p) or ids[p] for p in pieces]) for head, pieces in zip(heads, cut, strict=True)]
 
 
 @lru_cache(maxsize=2)
