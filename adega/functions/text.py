@@ -99,7 +99,7 @@ def fold_accents(c) -> Column:
     Pure-ASCII texts (and NULL) skip the Python step.
     """
     c = _col(c)
-    ascii_only = c.rlike(r"^[\x00-\x7f]*$")
+    ascii_only = c.rlike(r"^[\x00-\x7f]*\z")
     return F.coalesce(_fold_accents_udf(F.when(~ascii_only, c)), c)
 
 

@@ -37,11 +37,15 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 # -- customer analytics --------------------------------------------------------------
+def _sales_by_known_user(c: Chain) -> DataFrame:
+    totals = segments.sales_by_user(c.sales_of_any_user, c.raw.produto)
+    return totals.join(c.raw.utilizador.select("utilizador_id"), "utilizador_id", "left_semi")
+
+
 def sales_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer's accepted sales: dates, counts, quantity, value, distinct
     products, stores and product regions."""
-    c = _chain(spark, folder)
-    return segments.sales_by_user(c.accepted_sales, c.raw.produto)
+    return _sales_by_known_user(_chain(spark, folder))
 
 
 def comments_by_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +59,7 @@ def sentiment_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _features(c: Chain) -> DataFrame:
-    return segments.user_features(c.raw.utilizador, segments.sales_by_user(c.accepted_sales, c.raw.produto),
+    return segments.user_features(c.raw.utilizador, _sales_by_known_user(c),
                                   segments.sentiment_by_user(c.sentiment_rows),
                                   segments.comments_by_user(c.accepted_comments), c.as_of)
 
@@ -164,10 +168,8 @@ def feedback_from_json(spark: SparkSession, folder: str) -> DataFrame:
 def feedback_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Validity and rejection reasons per submission; rejects go to quarantine."""
     c = _chain(spark, folder)
-    wh = _warehouse(spark, "feedback_validate")
-    checked = c.validated_feedback
-    wh.append(checked.where(~F.col("valid")).select("post_id", "reasons"), "website_feedback_rejeitado")
-    return checked.select("post_id", "valid", "reasons")
+    silver.reject_feedback(_warehouse(spark, "feedback_validate"), c.validated_feedback, c.run_ts)
+    return c.validated_feedback.select("post_id", "valid", "reasons")
 
 
 def load_feedback(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,28 +195,19 @@ def feedback_rating_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def load_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sales with reasons; accepted rows go to silver venda, others to rejects."""
     c = _chain(spark, folder)
-    wh = _warehouse(spark, "load_sales")
-    typed = c.typed_sales.checkpoint(eager=True)
-    silver.load_sales(wh, typed, c.run_ts)
-    return typed
+    return silver.load_sales(_warehouse(spark, "load_sales"), c.typed_sales, c.run_ts).typed
 
 
 def load_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Typed comments with reasons; accepted rows go to silver file_csv_comentarios."""
     c = _chain(spark, folder)
-    wh = _warehouse(spark, "load_comments")
-    typed = c.typed_comments
-    silver.load_comments(wh, typed, c.run_ts)
-    return typed
+    return silver.load_comments(_warehouse(spark, "load_comments"), c.typed_comments, c.run_ts).typed
 
 
 def load_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Typed feed entries appended to silver feeds_rss."""
     c = _chain(spark, folder)
-    wh = _warehouse(spark, "load_feeds")
-    typed = c.typed_feeds.checkpoint(eager=True)
-    silver.load_feeds(wh, typed, c.run_ts)
-    return typed
+    return silver.load_feeds(_warehouse(spark, "load_feeds"), c.typed_feeds, c.run_ts).typed
 
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,22 +247,29 @@ def seed_master_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_bronze_to_silver(c: Chain, wh: Warehouse, venda: DataFrame, comments: DataFrame, feeds: DataFrame,
                          run_ts: dt.datetime) -> dict[str, tuple[int, int, int]]:
-    """Load pending rows of each source independently; returns pending, accepted, rejected."""
-    out = {}
+    """Load pending rows of each source; returns pending, accepted, rejected.
+
+    A source that fails leaves its rows pending and does not stop the others; its error is raised
+    once all have run.
+    """
+    out, errors = {}, []
     jobs = {
         "vendas": (venda, lambda b: silver.type_sales(b, c.masters), silver.load_sales, "venda_bronze"),
         "comentarios": (comments, silver.type_comments, silver.load_comments, "comentario_bronze"),
         "feeds": (feeds, silver.type_feeds, silver.load_feeds, "feed_bronze"),
     }
     for fonte, (bronze_rows, typer, loader, flag_table) in jobs.items():
-        flags_now = wh.read(f"{flag_table}_flags") if wh.exists(f"{flag_table}_flags") else None
-        todo = silver.pending(bronze_rows, flags_now).checkpoint(eager=True)
-        n_pending = todo.count()
-        counts = loader(wh, typer(todo), run_ts)
-        current = (flags_now if flags_now is not None else bronze_rows.select("_id", "extracted", "extracted_on"))
-        base = bronze_rows.select("_id").join(current, "_id", "left")
-        wh.replace(flags.mark_extracted(base, todo.select("_id"), run_ts), f"{flag_table}_flags")
-        out[fonte] = (n_pending, counts.written, counts.rejected)
+        try:
+            flags_now = wh.read(f"{flag_table}_flags") if wh.exists(f"{flag_table}_flags") else None
+            current = silver.with_latest_flags(bronze_rows, flags_now)
+            counts = loader(wh, typer(current.where(flags.is_pending())), run_ts)
+            handled = counts.typed.select(F.col("bronze_id").alias("_id"))
+            wh.replace(flags.mark_extracted(current, handled, run_ts), f"{flag_table}_flags")
+            out[fonte] = (counts.read, counts.written, counts.rejected)
+        except Exception as error:
+            errors.append(error)
+    if errors:
+        raise ExceptionGroup("sources that could not be loaded", errors)
     return out
 
 
@@ -284,20 +284,14 @@ def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, written and rejected by each stage of one full silver run."""
+    """Rows read, written and rejected by each stage of one run over the pending rows."""
     c = _chain(spark, folder)
     wh = _warehouse(spark, "stage_row_counts")
     raw = c.raw
-    rows = []
-    for etapa, typed, loader in (("vendas", c.typed_sales, silver.load_sales),
-                                 ("comentarios", c.typed_comments, silver.load_comments),
-                                 ("feeds", c.typed_feeds, silver.load_feeds)):
-        counts = loader(wh, typed, c.run_ts)
-        rows.append((etapa, counts.read, counts.written, counts.rejected))
-    checked = c.validated_feedback
-    fb = silver.load_feedback(wh, feedback.accepted_feedback(checked), c.run_ts)
-    n_rejected = raw.feedback_post.count() - fb.written
-    rows.append(("feedback", fb.written + n_rejected, fb.written, n_rejected))
+    loaded = run_bronze_to_silver(c, wh, raw.venda_bronze, raw.comentario_bronze, raw.feed_bronze, c.run_ts)
+    counts = silver.load_feedback(wh, c.accepted_feedback, c.run_ts)
+    n_rejected = silver.reject_feedback(wh, c.validated_feedback, c.run_ts)
+    rows = [*((k, *v) for k, v in loaded.items()), ("feedback", counts.written + n_rejected, counts.written, n_rejected)]
     return spark.createDataFrame(rows, "etapa string, lidos bigint, escritos bigint, rejeitados bigint")
 
 
@@ -326,45 +320,59 @@ def detect_language(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
     train, _ = token_model.split_sample(raw.amostra_rotulada, sentiment.SPLIT_SEED, 0.8, "amostra_id")
     detector = language.LanguageDetector.fit(train)
-    return detector.detect(raw.amostra_rotulada, "amostra_id", ["texto"], ["idioma_previsto"]) \
-        .select("amostra_id", "idioma_previsto")
+    return detector.detect(raw.amostra_rotulada, ["texto"], ["idioma_previsto"]).select("amostra_id", "idioma_previsto")
 
 
 def _basic_texts(c: Chain) -> DataFrame:
-    """Basic-cleaned text and detected language of the four sources' text fields."""
-    parts = [("feeds", c.typed_feeds.select(F.col("bronze_id").alias("origin_id"), F.col("sumario").alias("t"))),
-             ("comentarios", c.accepted_comments.select(F.col("bronze_id").alias("origin_id"), F.col("texto").alias("t"))),
-             ("feedback", c.accepted_feedback.select(F.col("object_id").alias("origin_id"), F.col("comentarios").alias("t"))),
-             ("vendas", c.accepted_sales.select(F.col("bronze_id").alias("origin_id"), F.col("comentario").alias("t")))]
-    union = language.union_all([df.withColumn("origin", F.lit(o)) for o, df in parts])
-    basic = union.withColumn("texto", text.basic_clean("t")).withColumn("_k", F.struct("origin", "origin_id"))
-    return c.text_resources.detector.detect(basic, "_k", ["texto"], ["idioma"]).drop("t")
-
-
-def translate_if_needed(spark: SparkSession, folder: str, translations: DataFrame | None = None) -> DataFrame:
-    """Portuguese text of each cleaned text; entries come from a translation table
-    and ``traduzido`` is false where the original had to stay."""
+    """Basic-cleaned text and detected language of the text fields of all sources; feeds have two."""
+    parts = [("titulos", c.typed_feeds, "bronze_id", "titulo"), ("feeds", c.typed_feeds, "bronze_id", "sumario"),
+             ("comentarios", c.accepted_comments, "bronze_id", "texto"), ("feedback", c.accepted_feedback, "object_id", "comentarios"),
+             ("vendas", c.accepted_sales, "bronze_id", "comentario")]
+    union = language.union_all([df.select(F.lit(origin).alias("origin"), F.col(key).alias("origin_id"), text.basic_clean(field).alias("texto"))
+                                for origin, df, key, field in parts])
+    return c.text_resources.detector.detect(union, ["texto"], ["idioma"])
+
+
+def translate_if_needed(spark: SparkSession, folder: str) -> DataFrame:
+    """Portuguese text of each cleaned text from the translation memory; ``traduzido`` is
+    false where the original stays."""
     c = _chain(spark, folder)
     texts = _basic_texts(c).withColumn("texto_pt", F.col("texto"))
-    out = language.translate(texts, "texto_pt", "idioma", translations)
+    out = language.translate(texts, "texto_pt", "idioma", language.translation_memory(c.raw.traducao))
     return out.select("origin", "origin_id", "idioma", "texto", "texto_pt",
                       (~F.col("_untranslated") & (F.col("texto") != F.col("texto_pt"))).alias("traduzido"))
 
 
-def lemmatize(spark: SparkSession, folder: str, word_forms: DataFrame | None = None) -> DataFrame:
-    """Tokens of each cleaned text replaced by their lemma, else stem, from a word-form table."""
+def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each cleaned text; Portuguese and English ones replaced by their lemma, else their stem."""
     c = _chain(spark, folder)
     texts = _basic_texts(c).withColumn("tokens", text.tokenize("texto"))
-    out = language.lemmatize(texts, "_k", "tokens", word_forms)
+    out = language.lemmatize(texts, "tokens", "idioma", language.word_forms(c.raw.forma_palavra))
     return out.select("origin", "origin_id", "idioma", "tokens")
 
 
+def clean_new(c: Chain, wh: Warehouse, origins: list[str], parents: DataFrame | None = None) -> DataFrame:
+    """Clean the rows of ``origins`` that have no cleaned row yet, append them and mark their parents.
+
+    ``parents`` replaces the rows to look at.  Returns the rows cleaned by this run.
+    """
+    todo = []
+    for o in origins:
+        rows = c.text_parents(o) if parents is None else parents.where(F.col("origin") == o)
+        todo.append(keys.insert_if_absent(rows, wh.read(cleaning.SOURCES[o][0]).select("r_id"), ["r_id"]))
+    cleaned = c.clean(language.union_all(todo)).checkpoint(eager=True)
+    for o in origins:
+        _, _, fields, parent_table = cleaning.SOURCES[o]
+        own = cleaned.where(F.col("origin") == o).withColumnsRenamed({f"f{i}": f for i, f in enumerate(fields)})
+        cleaning.append_cleaned(wh, o, own, c.run_ts)
+        cleaning.mark_done(wh, parent_table, own.select("r_id"), c.run_ts)
+    return cleaned
+
+
 def _clean_job(spark: SparkSession, folder: str, source: str) -> DataFrame:
     c = _chain(spark, folder)
     wh = _warehouse(spark, f"clean_{source}")
-    rows = {"feeds": lambda: c.cleaned_feeds, "comentarios": lambda: c.cleaned_comments,
-            "feedback": lambda: c.cleaned_feedback, "vendas": lambda: c.cleaned_sales}[source]()
-    cleaning.append_cleaned(wh, source, rows, c.run_ts)
+    clean_new(c, wh, [source])
     table, _, fields, _ = cleaning.SOURCES[source]
     return wh.read(table).select("r_id", *fields, "idioma")
 
@@ -405,20 +413,23 @@ LOG_COLUMNS = ["origin", "origin_id", "utilizador_id", "text", "datahora", "mode
 
 
 def write_sentiment_log(c: Chain, wh: Warehouse, origins: list[str] | None = None) -> DataFrame:
-    """Write the cleaned tables and the sentiment log of ``origins``; returns the log."""
+    """Clean and score the rows of ``origins`` that the sentiment log lacks; returns the log.
+
+    A row that an earlier run cleaned but did not score is cleaned again for scoring; its
+    cleaned row stays single.
+    """
     chosen = origins or sentiment.ORIGINS
-    if len(chosen) > 1:
-        c.cleaned_all  # clean every source in one pass before splitting
-    cleaned = {"feeds": c.cleaned_feeds, "comentarios": c.cleaned_comments,
-               "feedback": c.cleaned_feedback, "vendas": c.cleaned_sales}
-    for o in chosen:
-        cleaning.append_cleaned(wh, o, cleaned[o], c.run_ts)
-    rows = c.sentiment_rows.where(F.col("origin").isin(chosen))
-    sentiment.append_log(wh, rows, c.run_ts)
+    log = wh.read("sentimento").select("origin", F.col("origin_id").alias("r_id"))
+    parents = language.union_all([c.text_parents(o) for o in chosen])
+    todo = keys.insert_if_absent(parents, log, ["origin", "r_id"]).checkpoint(eager=True)
+    new = clean_new(c, wh, chosen, todo)
+    stale = keys.insert_if_absent(todo, new.select("origin", "r_id"), ["origin", "r_id"])
+    if not stale.isEmpty():
+        new = new.unionByName(c.clean(stale))
+    sentiment.append_log(wh, c.score(new), c.run_ts)
     log = wh.read("sentimento")
     for o in chosen:
-        table = cleaning.SOURCES[o][0]
-        wh.replace(cleaning.cleaned_table_flags(wh, o, log.where(F.col("origin") == o)), table + "_estado")
+        cleaning.mark_done(wh, cleaning.SOURCES[o][0], new.where(F.col("origin") == o).select("r_id"), c.run_ts)
     return log
 
 
@@ -606,7 +617,7 @@ def sentiment_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly value, quantity, sales and buyers per product region."""
     c = _chain(spark, folder)
-    return reports.monthly_sales_by_region(c.sales_with_value(), c.raw.produto)
+    return reports.monthly_sales_by_region(c.sales_of_any_user, c.raw.produto, c.raw.utilizador)
 
 
 def top_products_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -622,7 +633,8 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_customer_share(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty largest buyers per year and their share of the year's value."""
-    return reports.hot_customer_share(_chain(spark, folder).sales_with_value())
+    c = _chain(spark, folder)
+    return reports.hot_customer_share(c.sales_of_any_user, c.raw.utilizador)
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:

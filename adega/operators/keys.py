@@ -47,6 +47,14 @@ def assign_serial_keys(df: DataFrame, key_col: str, order_cols, start_after: int
     return keyed.withColumn(key_col, key).drop("_pos", "_part", "_row", "_offset")
 
 
+def assign_unique_keys(df: DataFrame, key_col: str, start_after: int = 0) -> DataFrame:
+    """Add ``key_col`` with a value above ``start_after`` for each row, no two alike.
+
+    Needs neither a sort nor a stored copy; the values have gaps.
+    """
+    return df.withColumn(key_col, F.monotonically_increasing_id() + F.lit(start_after + 1))
+
+
 def first_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) -> DataFrame:
     """One row per key: the row that sorts first by ``order_cols``.
 

@@ -9,8 +9,7 @@ steps read are checkpointed to the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
-from typing import NamedTuple
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +23,6 @@ DEFAULT_RUN_TS = dt.datetime(2026, 1, 1, 0, 0, 0)
 UNKNOWN_USER = 1
 
 
-class TextSource(NamedTuple):
-    origin: str
-    df: DataFrame
-
-
 def resolve_feedback_users(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Adds utilizador_id: the lowest user id whose e-mail equals the feedback
     e-mail exactly; empty, NULL or unmatched e-mails give the unknown user."""
@@ -51,7 +45,6 @@ class Chain:
         self._stopwords = stopwords
         self._translations = translations
         self._word_forms = word_forms
-        self._single: dict[str, DataFrame] = {}
 
     # -- silver --------------------------------------------------------------
     @cached_property
@@ -66,6 +59,17 @@ class Chain:
     def accepted_sales(self) -> DataFrame:
         return silver.accepted(self.typed_sales).drop("reasons")
 
+    @cached_property
+    def sales_of_any_user(self) -> DataFrame:
+        """Sales that are accepted if their user exists, with ``valor``.
+
+        Reports by user sum these first and drop unknown users after: a join by user
+        before the sum would bring all sales of a hot buyer to one task.
+        """
+        others = {n: df for n, df in self.masters.items() if n != "utilizador"}
+        rows = silver.accepted(silver.type_sales(self.raw.venda_bronze, others)).drop("reasons")
+        return rows.withColumn("valor", F.col("quantidade") * F.col("valor_unitario"))
+
     # Comments and feedback are typed by projections over the scan alone, so
     # Catalyst would push the "accepted" filter (size(reasons) = 0) below them
     # and into the scan, inlining every parsing expression into the filter and
@@ -101,101 +105,42 @@ class Chain:
         return self.accepted_sales.withColumn("valor", F.col("quantidade") * F.col("valor_unitario"))
 
     # -- text ----------------------------------------------------------------
-    # The four sources are cleaned together, once, and checkpointed: the
-    # result feeds both the cleaned tables and the sentiment log.
     @cached_property
     def text_resources(self) -> cleaning.TextResources:
         return cleaning.TextResources.from_sample(self.spark, self.raw.amostra_rotulada, self._stopwords,
                                                   self._translations, self._word_forms)
 
-    @cached_property
-    def cleaned_all(self) -> DataFrame:
-        """Cleaned text of all four sources in one pass over their union.
-
-        Columns: origin, r_id, f0, f1 (feeds: titulo and sumario; the others:
-        their one text field and NULL), idioma, datahora, utilizador_id.
-        """
-        return self._clean_union([p.df for p in self._all_parents()])
-
-    def _all_parents(self) -> list[TextSource]:
+    def text_parents(self, origin: str) -> DataFrame:
+        """One source's rows with text: origin, r_id, f0, f1 (feeds: titulo and sumario;
+        the others: their one text field and NULL), datahora, utilizador_id."""
         none = F.lit(None).cast("string")
-        no_user = F.lit(None).cast("bigint")
-        parts = [
-            self.typed_feeds.select(F.lit("feeds").alias("origin"), F.col("bronze_id").alias("r_id"),
-                                    F.col("titulo").alias("f0"), F.col("sumario").alias("f1"), "datahora",
-                                    no_user.alias("utilizador_id")),
-            self.accepted_comments.select(F.lit("comentarios").alias("origin"), F.col("bronze_id").alias("r_id"),
-                                          F.col("texto").alias("f0"), none.alias("f1"), "datahora",
-                                          no_user.alias("utilizador_id")),
-            self.feedback_users.select(F.lit("feedback").alias("origin"), F.col("object_id").alias("r_id"),
-                                       F.col("comentarios").alias("f0"), none.alias("f1"), "datahora",
-                                       "utilizador_id"),
-            self.accepted_sales.select(F.lit("vendas").alias("origin"), F.col("bronze_id").alias("r_id"),
-                                       F.col("comentario").alias("f0"), none.alias("f1"), "datahora",
-                                       "utilizador_id"),
-        ]
-        return [TextSource(o, df) for o, df in zip(("feeds", "comentarios", "feedback", "vendas"), parts)]
-
-    def _clean_union(self, parts: list[DataFrame]) -> DataFrame:
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        keyed = union.withColumn("_k", F.struct("origin", "r_id"))
-        cleaned = cleaning.clean_fields(keyed, "_k", ["f0", "f1"], self.text_resources)
-        return cleaned.drop("_k").checkpoint(eager=True)
-
-    def cleaned_only(self, origin: str) -> DataFrame:
-        """Cleaned rows of one source, without cleaning the others."""
-        if "cleaned_all" in self.__dict__:
-            return self.cleaned_all.where(F.col("origin") == origin)
-        if origin not in self._single:
-            self._single[origin] = self._clean_union([self._parents(origin)])
-        return self._single[origin]
-
-    def _parents(self, origin: str) -> DataFrame:
-        return [p for p in self._all_parents() if p.origin == origin][0].df
-
-    def _cleaned(self, origin: str, names: list[str], keep: list[str]) -> DataFrame:
-        rows = self.cleaned_only(origin)
-        fields = [F.col(f"f{i}").alias(n) for i, n in enumerate(names)]
-        return rows.select("r_id", *fields, "idioma", *keep)
-
-    @property
-    def cleaned_feeds(self) -> DataFrame:
-        return self._cleaned("feeds", ["titulo", "sumario"], ["datahora"])
-
-    @property
-    def cleaned_comments(self) -> DataFrame:
-        return self._cleaned("comentarios", ["texto"], ["datahora"])
-
-    @property
-    def cleaned_feedback(self) -> DataFrame:
-        return self._cleaned("feedback", ["comentarios"], ["datahora", "utilizador_id"])
-
-    @property
-    def cleaned_sales(self) -> DataFrame:
-        return self._cleaned("vendas", ["comentario"], ["datahora", "utilizador_id"])
+        unknown = F.lit(UNKNOWN_USER).cast("bigint")
+        rows, r_id, f0, f1, user = {
+            "feeds": lambda: (self.typed_feeds, "bronze_id", "titulo", F.col("sumario"), unknown),
+            "comentarios": lambda: (self.accepted_comments, "bronze_id", "texto", none, unknown),
+            "feedback": lambda: (self.feedback_users, "object_id", "comentarios", none, F.col("utilizador_id")),
+            "vendas": lambda: (self.accepted_sales, "bronze_id", "comentario", none, F.col("utilizador_id")),
+        }[origin]()
+        return rows.select(F.lit(origin).alias("origin"), F.col(r_id).alias("r_id"), F.col(f0).alias("f0"), f1.alias("f1"),
+                           "datahora", user.alias("utilizador_id"))
+
+    def clean(self, parents: DataFrame) -> DataFrame:
+        """``parents`` with f0 and f1 cleaned and the row's idioma."""
+        return cleaning.clean_fields(parents, ["f0", "f1"], self.text_resources)
 
     # -- sentiment -----------------------------------------------------------
     @cached_property
     def scorer(self) -> sentiment.TokenScorer:
-        weights = sentiment.train_sentiment_weights(self.raw.amostra_rotulada).cache()
-        return sentiment.TokenScorer(weights)
-
-    def sentiment_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-        unknown = F.lit(UNKNOWN_USER).cast("bigint").alias("utilizador_id")
-        feeds = self.cleaned_feeds.select(F.col("r_id").alias("origin_id"), unknown,
-                                          F.col("sumario").alias("text"), "datahora")
-        comments = self.cleaned_comments.select(F.col("r_id").alias("origin_id"), unknown,
-                                                F.col("texto").alias("text"), "datahora")
-        fb = self.cleaned_feedback.select(F.col("r_id").alias("origin_id"), "utilizador_id",
-                                          F.col("comentarios").alias("text"), "datahora")
-        sales = self.cleaned_sales.select(F.col("r_id").alias("origin_id"), "utilizador_id",
-                                          F.col("comentario").alias("text"), "datahora")
-        return feeds, comments, fb, sales
+        return sentiment.TokenScorer(sentiment.train_sentiment_weights(self.raw.amostra_rotulada))
+
+    def score(self, cleaned: DataFrame) -> DataFrame:
+        """Sentiment log rows, without ids, of cleaned rows: feeds are scored by their sumario."""
+        scored_text = F.when(F.col("origin") == "feeds", F.col("f1")).otherwise(F.col("f0"))
+        rows = cleaned.select("origin", F.col("r_id").alias("origin_id"), "utilizador_id", scored_text.alias("text"), "datahora")
+        return self.scorer.score(rows, "text")
 
     @cached_property
     def sentiment_rows(self) -> DataFrame:
-        """All four sources scored: the sentiment log without ids (checkpointed)."""
-        self.cleaned_all  # clean the four sources in one pass
-        return sentiment.log_rows(self.scorer, *self.sentiment_inputs()).checkpoint(eager=True)
+        """All four sources cleaned and scored: the sentiment log without ids (checkpointed)."""
+        parents = reduce(DataFrame.unionByName, [self.text_parents(o) for o in sentiment.ORIGINS])
+        return self.score(self.clean(parents)).checkpoint(eager=True)

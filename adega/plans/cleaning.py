@@ -43,25 +43,16 @@ class TextResources:
         return cls(detector, words, translations, word_forms)
 
 
-def clean_fields(df: DataFrame, key: str, fields: list[str], res: TextResources,
-                 lang_col: str = "idioma") -> DataFrame:
+def clean_fields(df: DataFrame, fields: list[str], res: TextResources, lang_col: str = "idioma") -> DataFrame:
     """Replace each field of ``fields`` by its cleaned text and add ``lang_col``,
-    the first detected language other than 'auto' across the fields.
-
-    The first cleaning steps (entity decoding, tags, links, case, spaces) are
-    checkpointed once: language detection reads its input twice (tokens to
-    score, rows to label), and without the checkpoint both reads would repeat
-    the upstream typing and the entity decoding.
-    """
-    basics = [f"_b{i}" for i in range(len(fields))]
-    staged = (df.withColumns({b: text.basic_clean(f) for b, f in zip(basics, fields)})
-              .drop(*fields).checkpoint(eager=True))
-    langs = [f"_l{i}" for i in range(len(fields))]
-    staged = res.detector.detect(staged, key, basics, langs)
+    the first detected language other than 'auto' across the fields."""
+    basics, langs = [f"_b{i}" for i in range(len(fields))], [f"_l{i}" for i in range(len(fields))]
+    staged = df.withColumns({b: text.basic_clean(f) for b, f in zip(basics, fields)}).drop(*fields)
+    staged = res.detector.detect(staged, basics, langs)
     for i, f in enumerate(fields):
         staged = language.translate(staged, basics[i], langs[i], res.translations, res.target_lang).drop("_untranslated")
         staged = staged.withColumn(f"_t{i}", text.tokenize(basics[i]))
-        staged = language.lemmatize(staged, key, f"_t{i}", res.word_forms, res.target_lang)
+        staged = language.lemmatize(staged, f"_t{i}", langs[i], res.word_forms)
         tokens = text.remove_stopwords(f"_t{i}", res.stopwords)
         staged = staged.withColumn(f, text.normalize_spaces(text.strip_punctuation(F.array_join(tokens, " "))))
     return (staged.withColumn(lang_col, language.first_known_language(langs))
@@ -69,11 +60,11 @@ def clean_fields(df: DataFrame, key: str, fields: list[str], res: TextResources,
 
 
 SOURCES = {
-    # source: (cleaned table, id column, text fields, parent flag)
-    "feeds": ("feeds_rss_processada", "id", ["titulo", "sumario"], "processed"),
-    "comentarios": ("file_csv_comentarios_processada", "id", ["texto"], "processed"),
-    "feedback": ("website_feedback_processada", "id", ["comentarios"], "extracted"),
-    "vendas": ("venda_processada", "venda_processada_id", ["comentario"], "extracted"),
+    # source: (cleaned table, id column, text fields, parent table)
+    "feeds": ("feeds_rss_processada", "id", ["titulo", "sumario"], "feeds_rss"),
+    "comentarios": ("file_csv_comentarios_processada", "id", ["texto"], "file_csv_comentarios"),
+    "feedback": ("website_feedback_processada", "id", ["comentarios"], "website_feedback"),
+    "vendas": ("venda_processada", "venda_processada_id", ["comentario"], "venda"),
 }
 
 
@@ -82,7 +73,7 @@ def cleaned_rows(parents: DataFrame, parent_key: str, fields: list[str], res: Te
     """r_id plus cleaned fields and idioma for every parent row (and ``keep`` columns)."""
     keep = keep or []
     base = parents.select(F.col(parent_key).alias("r_id"), *fields, *keep)
-    return clean_fields(base, "r_id", fields, res).select("r_id", *fields, "idioma", *keep)
+    return clean_fields(base, fields, res).select("r_id", *fields, "idioma", *keep)
 
 
 def append_cleaned(wh: Warehouse, source: str, cleaned: DataFrame, run_ts) -> int:
@@ -101,12 +92,11 @@ def append_cleaned(wh: Warehouse, source: str, cleaned: DataFrame, run_ts) -> in
     return int(obs.get.get("n", 0))
 
 
-def cleaned_table_flags(wh: Warehouse, source: str, scored_ids: DataFrame | None = None) -> DataFrame:
-    """The cleaned table with ``applied_tas`` derived from the sentiment log."""
-    table, _, _, _ = SOURCES[source]
-    cleaned = wh.read(table)
-    if scored_ids is None:
-        return cleaned
-    done = scored_ids.select(F.col("origin_id").alias("r_id")).distinct().withColumn("_s", F.lit(True))
-    return (cleaned.drop("applied_tas").join(done, "r_id", "left")
-            .withColumn("applied_tas", F.coalesce("_s", F.lit(False))).drop("_s"))
+def mark_done(wh: Warehouse, table: str, ids: DataFrame, run_ts) -> None:
+    """Add ``ids (r_id)`` to the finished rows of ``table``, kept beside it as ids and stamps alone."""
+    name = f"{table}_estado"
+    new = ids.select("r_id").distinct().withColumn("feito_em", F.lit(run_ts).cast("timestamp_ntz"))
+    if wh.exists(name):
+        done = wh.read(name)
+        new = done.unionByName(keys.insert_if_absent(new, done, ["r_id"]))
+    wh.replace(new, name)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adega.functions.text import word_tokens
+from adega.functions.text import normalize_spaces, word_tokens
 from adega.plans import token_model
 
 AUTO = "auto"
@@ -77,7 +78,6 @@ class LanguageDetector:
     def __init__(self, weights: DataFrame, langs: list[str]):
         self.weights = weights
         self.langs = langs
-        self._joinable = None
 
     @classmethod
     def fit(cls, sample: DataFrame, text_col: str = "texto", lang_col: str = "idioma") -> "LanguageDetector":
@@ -91,30 +91,19 @@ class LanguageDetector:
     def names(self) -> list[str]:
         return [f"w_{x}" for x in self.langs]
 
-    def joinable(self) -> DataFrame:
-        if self._joinable is None:
-            self._joinable = token_model.weights_for_join(self.weights)
-        return self._joinable
-
-    def detect(self, df: DataFrame, key: str, text_cols: list[str], out_cols: list[str]) -> DataFrame:
+    def detect(self, df: DataFrame, text_cols: list[str], out_cols: list[str]) -> DataFrame:
         """Add one language column per text column: a code, or 'auto' when the
         trimmed text has fewer than 3 characters or no known token."""
         if not self.langs:
             return df.withColumns({o: F.lit(AUTO) for o in out_cols})
-        stacked = df.select(key, F.posexplode(F.array(*[word_tokens(c) for c in text_cols]))
-                            .alias("_field", "_tokens"))
-        logits = token_model.token_logits(stacked.withColumn("_k", F.struct(key, "_field")), "_k",
-                                          F.col("_tokens"), self.joinable(), self.names)
-        best = token_model.argmax_label([F.col(n) for n in self.names], self.langs)
-        per_field = logits.select(F.col(f"_k.{key}").alias(key), F.col("_k._field").alias("_field"),
-                                  best.alias("_lang"))
-        wide = per_field.groupBy(key).agg(
-            *[F.max(F.when(F.col("_field") == i, F.col("_lang"))).alias(f"_lang{i}") for i in range(len(text_cols))])
-        out = df.join(wide, key, "left")
-        for i, (c, o) in enumerate(zip(text_cols, out_cols)):
+        codes = F.array(*[F.lit(x) for x in self.langs])
+        for c, o in zip(text_cols, out_cols):
+            logits = f"_logits_{o}"
+            df = df.withColumn(logits, token_model.text_logits(word_tokens(c), self.weights, self.names))
+            best = F.element_at(codes, F.array_position(logits, F.array_max(logits)).cast("int"))
             short = F.char_length(F.trim(F.coalesce(F.col(c), F.lit("")))) < MIN_CHARS
-            out = out.withColumn(o, F.when(short, F.lit(AUTO)).otherwise(F.coalesce(F.col(f"_lang{i}"), F.lit(AUTO))))
-        return out.drop(*[f"_lang{i}" for i in range(len(text_cols))])
+            df = df.withColumn(o, F.when(short | F.col(logits).isNull(), F.lit(AUTO)).otherwise(best)).drop(logits)
+        return df
 
 
 def first_known_language(cols: list[str]) -> Column:
@@ -138,8 +127,8 @@ def translate(df: DataFrame, text_col: str, lang_col: str, translations: DataFra
                        F.col("translated").alias("_tr1"))
     by_auto = t.where(F.col("src_lang") == AUTO).select(F.col("text").alias("_t2"),
                                                           F.col("translated").alias("_tr2"))
-    by_lang = token_model.weights_for_join(by_lang.dropDuplicates(["_l1", "_t1"]))
-    by_auto = token_model.weights_for_join(by_auto.dropDuplicates(["_t2"]))
+    by_lang = by_lang.dropDuplicates(["_l1", "_t1"])
+    by_auto = by_auto.dropDuplicates(["_t2"])
     out = (df.join(by_lang, (F.col(lang_col) == F.col("_l1")) & (F.col(text_col) == F.col("_t1")), "left")
            .join(by_auto, F.col(text_col) == F.col("_t2"), "left"))
     found = F.coalesce(F.col("_tr1"), F.col("_tr2"))
@@ -148,25 +137,37 @@ def translate(df: DataFrame, text_col: str, lang_col: str, translations: DataFra
             .drop("_l1", "_t1", "_tr1", "_t2", "_tr2"))
 
 
-def lemmatize(df: DataFrame, key: str, tokens_col: str, word_forms: DataFrame | None,
-              lang: str = "pt") -> DataFrame:
-    """Replace each token of language ``lang`` by its lemma, else its stem; others stay.
+def translation_memory(memory: DataFrame) -> DataFrame:
+    """Usable entries of a ``traducao`` table as ``translate`` reads them: of several for
+    one text the lowest id, without those where the translator failed."""
+    usable = memory.where(normalize_spaces(F.coalesce("traduzido", F.lit(""))) != "")
+    return (usable.groupBy("idioma_origem", "idioma_destino", "texto").agg(F.min_by("traduzido", "traducao_id").alias("translated"))
+            .toDF("src_lang", "target_lang", "text", "translated"))
+
+
+def word_forms(forms: DataFrame) -> DataFrame:
+    """A ``forma_palavra`` table as ``lemmatize`` reads it: the first entry of each word counts."""
+    first = forms.groupBy("idioma", "palavra").agg(F.min_by(F.struct("lema", "raiz"), "forma_id").alias("f"))
+    return first.select(F.col("idioma").alias("lang"), F.col("palavra").alias("token"), F.nullif("f.lema", F.lit("")).alias("lemma"),
+                        F.nullif("f.raiz", F.lit("")).alias("stem"))
 
-    Tokens are exploded with their position, joined to the word forms and
-    regrouped by key in position order.
+
+def lemmatize(df: DataFrame, tokens_col: str, lang_col: str, forms: DataFrame | None) -> DataFrame:
+    """Replace each token of a Portuguese or English row by its lemma, else its stem, in place.
+
+    Tokens without either stay, as do those of other languages.  The dictionary travels with the function.
     """
-    if word_forms is None or lang not in ("pt", "en"):
+    if forms is None:
         return df
-    forms = word_forms.where(F.col("lang") == lang).select(
-        "token", F.coalesce("lemma", "stem").alias("_form")).dropDuplicates(["token"])
-    exploded = df.select(key, F.posexplode_outer(tokens_col).alias("_pos", "token"))
-    mapped = (exploded.join(token_model.weights_for_join(forms), "token", "left")
-              .select(key, "_pos", F.coalesce("_form", "token").alias("token")))
-    regrouped = mapped.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.when(F.col("token").isNotNull(), F.struct("_pos", "token")))).alias("_pairs"))
-    regrouped = regrouped.select(key, F.transform("_pairs", lambda p: p["token"]).alias("_lemmas"))
-    return (df.join(regrouped, key, "left")
-            .withColumn(tokens_col, F.coalesce(F.col("_lemmas"), F.col(tokens_col))).drop("_lemmas"))
+    rows = forms.where(F.col("lang").isin("pt", "en")).select("lang", "token", F.coalesce("lemma", "stem").alias("form"))
+    known = {(r["lang"], r["token"]): r["form"] for r in rows.where("form is not null").collect()}
+
+    def replace(tokens: pa.Array, langs: pa.Array) -> pa.Array:
+        return pa.array([row and [known.get((lang, t), t) for t in row]
+                         for row, lang in zip(tokens.to_pylist(), langs.to_pylist())], pa.list_(pa.string()))
+
+    replace.__annotations__ = {"tokens": pa.Array, "langs": pa.Array, "return": pa.Array}
+    return df.withColumn(tokens_col, F.arrow_udf(replace, "array<string>")(tokens_col, lang_col))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The default scorer is a token model learned from the labelled review sample
 (``amostra_rotulada``): three weights per token (negative, neutral, positive),
-summed over a text's first 256 words to give class logits.  A small neutral
+summed over a text's words to give class logits.  A small neutral
 bias makes a text with no known word come out NEUTRO instead of tying.  A
 caller may pass any other ``DataFrame -> DataFrame`` scorer that adds a
 ``logits`` array column.
@@ -19,14 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adega.functions.text import word_tokens
+from adega.functions.text import normalize_spaces, word_tokens
 from adega.operators import keys
 from adega.plans import token_model
 from adega.warehouse import Warehouse
 
 LABELS = ["NEGATIVO", "NEUTRO", "POSITIVO"]
 WEIGHT_NAMES = ["negative", "neutral", "positive"]
-MAX_TOKENS = 256
 NEUTRAL_BIAS = 1e-6
 MODEL_NAME = "adega-token-nb-v1"
 ORIGINS = ["feeds", "comentarios", "feedback", "vendas"]  # log order
@@ -36,7 +35,7 @@ SPLIT_SEED = 42
 def label_from_logits(logits: Column, text: Column) -> tuple[Column, Column]:
     """(sentimento, score) from three logits; blank text gives NEUTRO, 0.0."""
     label, prob = token_model.softmax_label(logits, LABELS)
-    blank = text.isNull() | (F.trim(text) == "")
+    blank = text.isNull() | (normalize_spaces(text) == "")
     return (F.when(blank, F.lit("NEUTRO")).otherwise(label),
             F.when(blank, F.lit(0.0)).otherwise(prob))
 
@@ -56,38 +55,15 @@ class TokenScorer:
     name: str = MODEL_NAME
     bias: float = NEUTRAL_BIAS
 
-    def logits(self, df: DataFrame, key: str, text_col: str) -> DataFrame:
-        """Adds ``logits`` (array of three doubles) to every row of ``df``."""
-        tokens = F.slice(word_tokens(text_col), 1, MAX_TOKENS)
-        sums = token_model.token_logits(df, key, tokens, token_model.weights_for_join(self.weights),
-                                        WEIGHT_NAMES)
-        out = df.join(sums.drop("_known"), key, "left")
-        parts = [F.coalesce(F.col(n), F.lit(0.0)) for n in WEIGHT_NAMES]
-        parts[1] = parts[1] + F.lit(self.bias)
-        return out.withColumn("logits", F.array(*parts)).drop(*WEIGHT_NAMES)
-
-    def score(self, df: DataFrame, key: str, text_col: str) -> DataFrame:
-        """Adds modelo, sentimento and score."""
-        with_logits = self.logits(df, key, text_col)
-        label, prob = label_from_logits(F.col("logits"), F.col(text_col))
+    def score(self, df: DataFrame, text_col: str) -> DataFrame:
+        """Adds modelo, sentimento and score to every row of ``df``."""
+        found = token_model.text_logits(word_tokens(text_col), self.weights, WEIGHT_NAMES)
+        with_sums = df.withColumn("_sums", F.coalesce(found, F.array(*[F.lit(0.0)] * len(LABELS))))
+        parts = [F.col("_sums")[i] + F.lit(self.bias if n == "neutral" else 0.0) for i, n in enumerate(WEIGHT_NAMES)]
+        with_logits = with_sums.withColumn("_logits", F.array(*parts))
+        label, prob = label_from_logits(F.col("_logits"), F.col(text_col))
         return (with_logits.withColumn("modelo", F.lit(self.name))
-                .withColumn("sentimento", label).withColumn("score", prob).drop("logits"))
-
-
-def log_rows(scorer: TokenScorer, feeds: DataFrame, comments: DataFrame, feedback: DataFrame,
-             sales: DataFrame) -> DataFrame:
-    """Sentiment log rows of the four sources, before ids.
-
-    Each input has origin_id, utilizador_id, text and datahora; all four are
-    scored in one pass over their union.
-    """
-    cols = ["origin", "origin_id", "utilizador_id", "text", "datahora"]
-    tagged = [df.withColumn("origin", F.lit(o)).select(*cols)
-              for o, df in zip(ORIGINS, (feeds, comments, feedback, sales))]
-    union = tagged[0].unionByName(tagged[1]).unionByName(tagged[2]).unionByName(tagged[3])
-    keyed = union.withColumn("_key", F.struct("origin", "origin_id"))
-    scored = scorer.score(keyed, "_key", "text").drop("_key")
-    return scored.select(*cols, "modelo", "sentimento", "score")
+                .withColumn("sentimento", label).withColumn("score", prob).drop("_sums", "_logits"))
 
 
 def origin_rank(c: str = "origin") -> Column:

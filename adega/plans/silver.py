@@ -50,12 +50,13 @@ def type_sales(venda_bronze: DataFrame, masters: dict[str, DataFrame]) -> DataFr
     """load_sales rows: typed values plus reasons, 'orphan_<col>' for unknown ids.
 
     Each master lookup is a left join against the distinct master keys, so a
-    sale never fans out; Spark's adaptive execution broadcasts small masters
-    from their measured size and splits hot user keys.
+    sale never fans out.  Ids of tables that ``masters`` lacks are not looked up.
     """
     typed = typed_sales_values(venda_bronze)
     orphan_checks = []
     for col, (table, key) in SALES_MASTERS.items():
+        if table not in masters:
+            continue
         known = masters[table].select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
         flag = f"_known_{col}"
         typed = typed.join(known.withColumn(flag, F.lit(True)), col, "left")
@@ -99,6 +100,7 @@ class LoadCounts:
     read: int
     written: int
     rejected: int
+    typed: DataFrame
 
 
 def _observed_append(wh: Warehouse, df: DataFrame, table: str, name: str) -> int:
@@ -110,25 +112,25 @@ def _observed_append(wh: Warehouse, df: DataFrame, table: str, name: str) -> int
 
 
 def load_typed(wh: Warehouse, typed: DataFrame, silver_table: str, reject_table: str,
-               id_col: str, order_col: str, silver_cols: list, reject_cols: list,
+               id_col: str, silver_cols: list, reject_cols: list,
                run_ts) -> LoadCounts:
-    """Append new accepted rows with serial ids and new rejected rows with reasons.
+    """Append new accepted rows with new unique ids and new rejected rows with reasons.
 
     Rows whose bronze id is already in silver or in the reject table are skipped.
     """
+    typed = typed.checkpoint(eager=True)
     done = wh.read(silver_table).select("bronze_id").unionByName(wh.read(reject_table).select("bronze_id"))
-    fresh = keys.insert_if_absent(typed, done, ["bronze_id"]).checkpoint(eager=True)
-    start = keys.current_max(wh.read(silver_table), id_col)
-    good = keys.assign_serial_keys(accepted(fresh), id_col, [order_col], start)
+    fresh = keys.insert_if_absent(typed, done, ["bronze_id"])
+    good = keys.assign_unique_keys(accepted(fresh), id_col, keys.current_max(wh.read(silver_table), id_col))
     written = _observed_append(wh, good.select(*silver_cols), silver_table, f"{silver_table}-{run_ts}-w")
     bad = _observed_append(wh, rejected(fresh).select(*reject_cols), reject_table, f"{reject_table}-{run_ts}-r")
-    return LoadCounts(written + bad, written, bad)
+    return LoadCounts(written + bad, written, bad, typed)
 
 
 def load_sales(wh: Warehouse, typed_sales: DataFrame, run_ts) -> LoadCounts:
     silver = ["venda_id", "bronze_id", "utilizador_id", "datahora", "loja_id", "produto_id", "quantidade",
               "valor_unitario", "metodo_pagamento_id", "comentario", F.lit(False).alias("extracted")]
-    return load_typed(wh, typed_sales, "venda", "venda_rejeitada", "venda_id", "bronze_id",
+    return load_typed(wh, typed_sales, "venda", "venda_rejeitada", "venda_id",
                       silver, SALES_COLUMNS, run_ts)
 
 
@@ -138,7 +140,7 @@ def load_comments(wh: Warehouse, typed_comments: DataFrame, run_ts) -> LoadCount
               stamp.alias("extracted_on"), F.lit(False).alias("processed")]
     reject = ["bronze_id", "utilizador_id", "produto_id", "loja_id", "datahora", "texto", "reasons"]
     return load_typed(wh, typed_comments, "file_csv_comentarios", "file_csv_comentarios_rejeitado",
-                      "id", "bronze_id", silver, reject, run_ts)
+                      "id", silver, reject, run_ts)
 
 
 def load_feeds(wh: Warehouse, typed_feeds: DataFrame, run_ts) -> LoadCounts:
@@ -146,27 +148,35 @@ def load_feeds(wh: Warehouse, typed_feeds: DataFrame, run_ts) -> LoadCounts:
     typed = typed_feeds.withColumn("reasons", F.array().cast("array<string>"))
     silver = ["id", "bronze_id", "fonte_nome", "fonte_url", "idioma", "titulo", "link", "sumario", "datahora",
               "data_publicacao", stamp.alias("extracted_on"), F.lit(False).alias("processed")]
-    return load_typed(wh, typed, "feeds_rss", "feeds_rss_rejeitado", "id", "bronze_id", silver,
+    return load_typed(wh, typed, "feeds_rss", "feeds_rss_rejeitado", "id", silver,
                       ["bronze_id", "reasons"], run_ts)
 
 
 def load_feedback(wh: Warehouse, accepted_rows: DataFrame, run_ts) -> LoadCounts:
-    """Append valid feedback not yet loaded (matched on object_id) with serial ids."""
+    """Append valid feedback not yet loaded (matched on object_id) with new unique ids."""
     existing = wh.read("website_feedback").select("object_id")
     fresh = keys.insert_if_absent(accepted_rows, existing, ["object_id"])
-    start = keys.current_max(wh.read("website_feedback"), "id")
-    rows = keys.assign_serial_keys(fresh, "id", ["object_id"], start)
+    rows = keys.assign_unique_keys(fresh, "id", keys.current_max(wh.read("website_feedback"), "id"))
     cols = ["id", "object_id", "email", "comentarios", "classificacao", "datahora", "source",
             F.lit(False).alias("extracted")]
     written = _observed_append(wh, rows.select(*cols), "website_feedback", f"website_feedback-{run_ts}")
-    return LoadCounts(written, written, 0)
+    return LoadCounts(written, written, 0, accepted_rows)
 
 
-def pending(df: DataFrame, flag_table: DataFrame | None) -> DataFrame:
-    """Bronze rows whose flag is false or NULL, using the latest flags when given."""
-    if flag_table is not None:
-        df = df.drop("extracted", "extracted_on").join(flag_table, "_id", "left")
-    return df.where(flags.is_pending())
+def reject_feedback(wh: Warehouse, validated: DataFrame, run_ts) -> int:
+    """Append the submissions that are not valid to quarantine, with their reasons; returns how many."""
+    rows = validated.where(~F.col("valid")).select("post_id", "reasons")
+    return _observed_append(wh, rows, "website_feedback_rejeitado", f"website_feedback_rejeitado-{run_ts}")
+
+
+def with_latest_flags(df: DataFrame, flag_table: DataFrame | None) -> DataFrame:
+    """Bronze rows with the flag and stamp of ``flag_table``; a row that it lacks keeps its own."""
+    if flag_table is None:
+        return df
+    latest = flag_table.select("_id", F.struct("extracted", "extracted_on").alias("_latest"))
+    own = F.struct("extracted", "extracted_on")
+    return (df.join(latest, "_id", "left").withColumn("_latest", F.coalesce("_latest", own))
+            .withColumns({c: F.col(f"_latest.{c}") for c in ("extracted", "extracted_on")}).drop("_latest"))
 
 
 # -- reference SQL (DuckDB) of the typing rules --------------------------------------

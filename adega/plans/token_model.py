@@ -2,23 +2,20 @@
 
 Training is a multinomial naive Bayes fit done as one aggregation: count each
 (token, class), smooth, and keep ``log P(token | class)`` centred over the
-classes, so every token row holds one weight per class.  Scoring explodes a
-text's tokens, joins them to the weights and sums per text; the summed
-weights are the class logits.  Texts stay in their partitions: the join sends
-the weight table (bounded by the labelled sample's vocabulary, checked before
-broadcasting) and the per-text sum is partially aggregated before its shuffle.
+classes, so every token row holds one weight per class.  A text's class logits are
+the sums of its tokens' weights.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adega.functions.text import word_tokens
 
-BROADCAST_ROWS = 2_000_000  # largest weight table sent whole to every task
-
-
 def split_sample(df: DataFrame, seed: int, train_fraction: float = 0.8,
                  key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Reproducible split: a row is in training when the hash of its key and seed says so."""
@@ -49,31 +46,27 @@ def train_weights(labelled: DataFrame, text_col: str, label_col: str, classes: l
     return counts.select("token", *[(lg - mean).alias(n) for lg, n in zip(logs, names)])
 
 
-def weights_for_join(weights: DataFrame) -> DataFrame:
-    """The weight table, broadcast only when its row count is under the limit."""
-    n = weights.count()
-    return F.broadcast(weights) if n <= BROADCAST_ROWS else weights
-
-
-def token_logits(df: DataFrame, key: str, tokens: Column, weights: DataFrame,
-                 weight_names: list[str]) -> DataFrame:
-    """Per ``key``: summed weights per class and the number of known tokens.
+def text_logits(tokens: Column, weights: DataFrame, weight_names: list[str]) -> Column:
+    """Summed weights per class over all ``tokens`` of a row, as an array; NULL when none is known.
 
-    Rows whose tokens are all unknown (or empty) are absent from the result.
+    The weights of the labelled sample's vocabulary travel with the function, so a
+    text is scored where it lies, whatever its length.
     """
-    exploded = df.select(key, F.explode(tokens).alias("token"))
-    joined = exploded.join(weights, "token")
-    return joined.groupBy(key).agg(*[F.sum(n).alias(n) for n in weight_names],
-                                   F.count(F.lit(1)).alias("_known"))
-
-
-def argmax_label(values: list[Column], labels: list[str]) -> Column:
-    """The label of the largest value; the first in ``labels`` order wins a tie."""
-    best = F.greatest(*values)
-    out = None
-    for v, label in zip(values, labels):
-        out = F.when(v == best, F.lit(label)) if out is None else out.when(v == best, F.lit(label))
-    return out
+    rows = weights.select("token", *weight_names).toPandas()
+    vocabulary = pa.array(rows["token"], pa.string())
+    values = rows[weight_names].to_numpy(dtype=float)
+
+    def logits(texts: pa.Array) -> pa.Array:
+        place = pc.index_in(texts.flatten(), value_set=vocabulary)
+        known = place.is_valid().to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).fill_null(0).to_numpy(zero_copy_only=False))[known]
+        found = values[place.drop_null().to_numpy()]
+        sums = np.column_stack([np.bincount(row, column, len(texts)) for column in found.T])
+        hits = np.bincount(row, minlength=len(texts))
+        return pa.array([x if n else None for x, n in zip(sums.tolist(), hits.tolist())], pa.list_(pa.float64()))
+
+    logits.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(logits, "array<double>")(tokens)
 
 
 def softmax_label(logits: Column, labels: list[str]) -> tuple[Column, Column]:

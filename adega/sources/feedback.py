@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adega.functions.text import WS
+from adega.functions.text import WS, normalize_spaces
 from adega.operators.quality import reasons
 
 SOURCE_NAME = "website feedback"
@@ -18,7 +18,7 @@ KNOWN_KEYS = ["email", "comentarios", "classificacao"]
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 # one non-empty run of characters other than @ and white space, an @, and a
 # domain of such characters with a dot that is neither first nor last
-EMAIL_SHAPE = rf"^[^@{WS}]+@[^@{WS}]+\.[^@{WS}]+$"
+EMAIL_SHAPE = rf"^[^@{WS}]+@[^@{WS}]+\.[^@{WS}]+\z"
 MAX_COMMENT = 500
 
 
@@ -29,7 +29,7 @@ def _json_string(value: Column) -> Column:
 def _json_integer(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     as_text = F.variant_get(value, "$", "string")
-    from_string = F.when((kind == "STRING") & as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int"))
+    from_string = F.when((kind == "STRING") & as_text.rlike(r"^[+-]?[0-9]+\z"), as_text.try_cast("int"))
     from_number = F.when(kind.isin(INTEGER_TYPES), F.try_variant_get(value, "$", "int"))
     return F.coalesce(from_number, from_string)
 
@@ -43,7 +43,9 @@ def parse_feedback(posts: DataFrame) -> DataFrame:
     ``extra`` keeps every other top-level key with its JSON text.
     """
     body = F.from_json(F.col("corpo"), "map<string,variant>")
-    one_object = F.col("corpo").rlike(r"(?s)^\s*\{.*\}\s*$")
+    # The parser stops after the first value of a text; in an array it reads all of them.
+    values = F.from_json(F.concat(F.lit("["), F.col("corpo"), F.lit("]")), "array<string>")
+    one_object = F.col("corpo").rlike(r"(?s)^\s*\{.*\}\s*\z") & (F.size(values) == 1)
     parsed = posts.select("post_id", "recebido_em", F.when(one_object, body).alias("_m"))
     m = F.col("_m")
     ok = m.isNotNull()
@@ -72,7 +74,7 @@ def validate_feedback(parsed: DataFrame) -> DataFrame:
     body_ok = F.col("parsed")
     checks = reasons(
         (~valid_email("email"), "email"),
-        (comment.isNull() | (F.trim(comment) == "") | (F.char_length(comment) > MAX_COMMENT), "comentarios"),
+        (comment.isNull() | (normalize_spaces(comment) == "") | (F.char_length(comment) > MAX_COMMENT), "comentarios"),
         (rating.isNull() | ~rating.between(1, 10), "classificacao"),
     )
     why = F.when(body_ok, checks).otherwise(F.array(F.lit("body")))

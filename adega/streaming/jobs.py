@@ -76,7 +76,7 @@ def clean_and_score(spark: SparkSession, source: str, schema: StructType, users:
         cleaned.write.mode("overwrite").parquet(_batch_path(cleaned_out, batch_id))
         rows = cleaned.select(F.lit("feedback").alias("origin"), F.col("r_id").alias("origin_id"),
                               "utilizador_id", F.col("comentarios").alias("text"), "datahora")
-        scored = scorer.score(rows.withColumn("_key", F.col("origin_id")), "_key", "text").drop("_key")
+        scored = scorer.score(rows, "text")
         scored.write.mode("overwrite").parquet(_batch_path(log_out, batch_id))
 
     stream = _source(spark, source, schema, max_files).writeStream.foreachBatch(write)

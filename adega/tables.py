@@ -4,45 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("produto", "loja", "metodo_pagamento", "utilizador", "venda_bronze",
-              "comentario_bronze", "feed_bronze", "feedback_post", "amostra_rotulada")
-
-# Master data: small lookup tables that joins broadcast; they are read as they are.
-LOOKUP_TABLES = ("produto", "loja", "metodo_pagamento", "utilizador")
-
 
 class RawTables:
-    """Lazily opened input tables of one folder: ``raw.venda_bronze`` etc.
-
-    An event table stored as fewer files than the session has cores, and small
-    enough to be read in fewer splits than cores, is spread round-robin over
-    all cores, so CPU-heavy parsing of its text cells is not left to one task.
-    Large inputs come in many files or splits and are read as they are.  The
-    decision uses one file-system summary of the table's folder, not a plan.
-    """
+    """Lazily opened input tables of one folder: ``raw.venda_bronze`` etc."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
-
-    def _few_splits(self, path: str, cores: int) -> bool:
-        sc = self.spark.sparkContext
-        hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
-        summary = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).getContentSummary(hadoop_path)
-        setting = self.spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
-        split_bytes = sc._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
-        return summary.getFileCount() < cores and summary.getLength() < cores * split_bytes
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._cache:
-            path = f"{self.folder}/{name}.parquet"
-            df = self.spark.read.parquet(path)
-            cores = self.spark.sparkContext.defaultParallelism
-            if name not in LOOKUP_TABLES and self._few_splits(path, cores):
-                df = df.repartition(cores)
-            self._cache[name] = df
-        return self._cache[name]
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

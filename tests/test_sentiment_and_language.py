@@ -3,7 +3,6 @@ import math
 from pyspark.sql import functions as F
 
 from adega import jobs
-from adega.functions.text import word_tokens
 from adega.plans import language, sentiment, token_model
 from adega.tables import RawTables
 
@@ -20,9 +19,8 @@ def _held_out_accuracy(spark, folder):
     sample = RawTables(spark, folder).amostra_rotulada.where("sentimento IS NOT NULL")
     weights = sentiment.train_sentiment_weights(sample)
     _, test = token_model.split_sample(sample, sentiment.SPLIT_SEED, 0.8, "amostra_id")
-    sums = token_model.token_logits(test, "amostra_id", word_tokens("texto"), weights, sentiment.WEIGHT_NAMES)
-    pred = token_model.argmax_label([F.col(n) for n in sentiment.WEIGHT_NAMES], sentiment.LABELS)
-    scored = test.join(sums, "amostra_id", "left").withColumn("pred", F.coalesce(pred, F.lit("NEUTRO")))
+    scored = sentiment.TokenScorer(weights).score(test.withColumnRenamed("sentimento", "want"), "texto").select(
+        F.col("sentimento").alias("pred"), F.col("want").alias("sentimento"))
     acc = scored.select(F.avg((F.col("pred") == F.col("sentimento")).cast("double"))).first()[0]
     majority = test.groupBy("sentimento").count().agg(F.max("count")).first()[0] / test.count()
     return acc, majority
@@ -53,7 +51,7 @@ def test_detection_short_text_and_case(spark, sf001):
     detector = language.LanguageDetector.fit(RawTables(spark, sf001).amostra_rotulada)
     df = spark.createDataFrame([("1", "ok"), ("2", "  "), ("3", "O VINHO ESTAVA ÓTIMO"), ("4", "o vinho estava ótimo"),
                                 ("5", "qqqq zzzz")], "k string, t string")
-    got = {r["k"]: r["l"] for r in detector.detect(df, "k", ["t"], ["l"]).collect()}
+    got = {r["k"]: r["l"] for r in detector.detect(df, ["t"], ["l"]).collect()}
     assert got["1"] == "auto" and got["2"] == "auto" and got["5"] == "auto"
     assert got["3"] == got["4"] == "pt"
 
@@ -74,7 +72,7 @@ def test_translation_table_fallbacks(spark):
 
 
 def test_lemmatize_keeps_order(spark):
-    df = spark.createDataFrame([("1", ["vinhos", "bons", "x", "vinhos"])], "k string, toks array<string>")
+    df = spark.createDataFrame([("1", ["vinhos", "bons", "x", "vinhos"])], "k string, toks array<string>").withColumn("l", F.lit("pt"))
     forms = spark.createDataFrame([("pt", "vinhos", "vinho", "vinh"), ("pt", "bons", None, "bom")],
                                   "lang string, token string, lemma string, stem string")
-    assert language.lemmatize(df, "k", "toks", forms).first()["toks"] == ["vinho", "bom", "x", "vinho"]
+    assert language.lemmatize(df, "toks", "l", forms).first()["toks"] == ["vinho", "bom", "x", "vinho"]
