@@ -16,6 +16,8 @@ WINDOW_GRAMS = 8
 PLACE_BITS = 24
 #: Documents, on average, that stand in one group when each is given its successor.
 GROUP_ROWS = 4096
+#: Groups whose first ids are sent to all tasks; more are joined by a shuffle.
+BROADCAST_GROUPS = 500_000
 
 
 def add_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -57,29 +59,35 @@ def likeness(a: str, b: str) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(shared / F.greatest(every, F.lit(1)))
 
 
-def with_successor(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next_<column>`` from the next document in descending ``doc_id``, after the last from the first.
+def group_by_place(docs: DataFrame) -> DataFrame:
+    """``docs`` in ranges of descending ``doc_id``, with the columns ``group``, ``place`` and ``guest``.
 
-    Ids are cut into ranges, so that each task orders a few thousand documents; the first
-    row of a range is also sent to the range before it.  Equal ids follow by descending
-    text; rows without id come last.  A single row is its own successor.
+    Ranges let each task order a few thousand documents.  The first row of a range is also
+    a guest of the range before it, and that of the first range a guest of the last.
     """
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     low, high = (low or 0) - 1, high or 0
     width = max(1, (high - low + 1) * GROUP_ROWS // max(n, 1))
-    place = F.coalesce("doc_id", F.lit(low))
-    group = F.floor((F.lit(high) - place) / width).cast("long")
+    docs = docs.withColumn("place", F.coalesce("doc_id", F.lit(low)))
+    docs = docs.withColumn("group", F.floor((F.lit(high) - F.col("place")) / width).cast("long"))
     order = Window.orderBy("group")  # one row for each range
-    heads = docs.select(place.alias("place"), group.alias("group")).groupBy("group").agg(F.max("place").alias("place"))
-    heads = heads.select("place", F.coalesce(F.lag("group").over(order), F.lit(None)).alias("before"))
-    last = heads.agg(F.max(F.floor((F.lit(high) - F.col("place")) / width))).first()[0] or 0
-    heads = heads.select("place", F.coalesce("before", F.lit(last)).alias("group"))
+    heads = docs.groupBy("group").agg(F.max("place").alias("place")).withColumn("before", F.lag("group").over(order)).checkpoint()
+    last = heads.agg(F.max("group")).first()[0] or 0
+    heads = heads.select("place", F.coalesce("before", F.lit(last)).alias("to"))
+    few = n // GROUP_ROWS <= BROADCAST_GROUPS
+    guests = docs.join(F.broadcast(heads) if few else heads, "place").withColumn("group", F.col("to"))
+    return docs.withColumn("guest", F.lit(0)).unionByName(guests.drop("to").withColumn("guest", F.lit(1)))
 
-    own = docs.select("*", place.alias("place"), group.alias("group"), F.lit(0).alias("guest"))
-    guests = docs.withColumn("place", place).join(heads, "place").select(*docs.columns, "place", "group", F.lit(1).alias("guest"))
+
+def with_successor(grouped: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``group_by_place`` without guests, with ``next_<column>`` from the next document.
+
+    Equal ids follow by descending text; rows without id come last.  After the last
+    document comes the first; a single one is its own successor.
+    """
     by = Window.partitionBy("group").orderBy("guest", F.desc("place"), F.desc("text"))
     nexts = [F.lead(c).over(by).alias(f"next_{c}") for c in columns]
-    return own.union(guests).select("*", *nexts).where("guest = 0").drop("place", "group", "guest")
+    return grouped.select("*", *nexts).where("guest = 0").drop("place", "group", "guest")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     rows get a row each; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    docs = with_successor(add_fingerprint(docs, "text", "fingerprint"), ["text", "fingerprint"])
+    docs = with_successor(add_fingerprint(group_by_place(docs), "text", "fingerprint"), ["text", "fingerprint"])
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), F.substring("next_text", F.lit(1), half))
     docs = add_fingerprint(docs.withColumn("edited", edited).drop("next_text"), "edited", "edited_fingerprint")
