@@ -19,7 +19,8 @@ from adega.functions import cells, text
 from adega.operators import flags, keys
 from adega.operators.quality import foreign_key_orphans as find_orphans
 from adega.operators.quality import key_violations as find_key_violations
-from adega.plans import cleaning, gold, language, reports, segments, sentiment, silver
+from adega.operators.quality import profile_columns
+from adega.plans import cleaning, customers, feeds_text, gold, language, reports, segments, sentiment, silver
 from adega.plans import token_model
 from adega.plans.chain import DEFAULT_AS_OF, DEFAULT_RUN_TS, Chain, UNKNOWN_USER
 from adega.session import fresh_folder
@@ -115,6 +116,29 @@ def dim_segment(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("dim_segmentacao")
 
 
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each account: accounts with one e-mail, or one name and date of birth."""
+    return customers.duplicate_customers(RawTables(spark, folder).utilizador)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers of each first-purchase month who keep buying, and what they spend."""
+    c = _chain(spark, folder)
+    return customers.cohort_retention(c.sales_of_any_user, c.raw.utilizador)
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that the same customers buy."""
+    c = _chain(spark, folder)
+    return customers.product_affinity(c.sales_of_any_user, c.raw.utilizador)
+
+
+def feedback_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """The last purchase before each customer's web feedback."""
+    c = _chain(spark, folder)
+    return customers.feedback_last_purchase(c.feedback_users, c.sales_of_any_user)
+
+
 # -- bronze ---------------------------------------------------------------------------
 def bronze_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every landed sales delivery into an empty bronze table; returns the
@@ -159,6 +183,26 @@ def mark_extracted(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("bronze_flags")
 
 
+def profile_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the landed sales, comments, feeds and feedback: nulls, blanks, NA tokens, distinct values."""
+    raw = RawTables(spark, folder)
+    return profile_columns({n: raw.table(n) for n in ("venda_bronze", "comentario_bronze", "feed_bronze", "feedback_post")})
+
+
+def translation_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign feed headlines with their stored translation; those without one go to a backlog table."""
+    raw = RawTables(spark, folder)
+    found = feeds_text.translated_headlines(raw.feed_bronze, raw.traducao).checkpoint(eager=True)
+    _warehouse(spark, "translation_backlog").append(found.where("traduzido is null").drop("traduzido"), "traducao_em_falta")
+    return found
+
+
+def feed_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Meaningful words of news-feed entries per month and language."""
+    raw = RawTables(spark, folder)
+    return feeds_text.feed_keywords(raw.feed_bronze, raw.forma_palavra)
+
+
 # -- feedback ---------------------------------------------------------------------------
 def feedback_from_json(spark: SparkSession, folder: str) -> DataFrame:
     """Typed feedback rows parsed from the raw JSON bodies."""

@@ -6,6 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from adega.functions.cells import NA_TOKENS
+from adega.functions.text import normalize_spaces
 
 
 def reasons(*checks: tuple[Column, str]) -> Column:
@@ -75,3 +79,27 @@ UNION ALL SELECT 'produto', produto_id, 'null_produto', count(*) FROM produto WH
 UNION ALL SELECT 'utilizador', utilizador_id, 'null_nome', count(*) FROM utilizador WHERE nome IS NULL
   GROUP BY utilizador_id"""
 
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table and column: rows, nulls, blank and NA cells, distinct values (within a few percent), longest text."""
+    out = None
+    for name, df in tables.items():
+        columns = []
+        for field in df.schema.fields:
+            c = F.col(field.name)
+            is_text = field.dataType == StringType()
+
+            def texts(value: Column, kind: str = "bigint", is_text: bool = is_text) -> Column:
+                return value.cast(kind) if is_text else F.lit(None).cast(kind)
+
+            columns.append(F.struct(
+                F.lit(name).alias("tabela"), F.lit(field.name).alias("coluna"), F.count(F.lit(1)).alias("linhas"),
+                F.count_if(c.isNull()).alias("nulos"),
+                texts(F.count_if(normalize_spaces(c.cast("string")) == "")).alias("vazios"),
+                texts(F.count_if(c.cast("string").isin(NA_TOKENS))).alias("tokens_na"),
+                F.approx_count_distinct(F.when(c.isNotNull(), F.xxhash64(c)), 0.02).cast("double").alias("distintos"),
+                texts(F.max(F.char_length(c.cast("string"))), "int").alias("comprimento_max")))
+        rows = df.agg(F.array(*columns).alias("c")).select(F.explode("c").alias("c")).select("c.*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
