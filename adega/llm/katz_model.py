@@ -27,9 +27,9 @@ from adega.llm.words import find_words, hash_words, mix, text_bytes
 from adega.session import fresh_folder
 
 FOLDS, HELD_OUT = 7, 2
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 10 << 20
 #: Entries of a count table's partition, on average.
-PARTITION_ENTRIES = 2_000_000
+PARTITION_ENTRIES = 1_500_000
 #: Good-Turing discounts hold up to this count; larger ones give up ``REST`` of a count.
 LARGEST, REST = 5, 0.001
 #: Ends a text, and stands before its first word.
@@ -67,8 +67,13 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         n += 1
         hashes = np.concatenate([h for h, _, _, _ in held])
         words, tokens = np.unique(hashes, return_inverse=True)
+        # Frequent words get small numbers, whose bytes take less room side by side.
+        often = np.argsort(-np.bincount(tokens, minlength=len(words)), kind="stable")
+        number = np.empty(len(words), np.uint32)
+        number[often] = np.arange(len(words))
+        planes = number[tokens].view(np.uint8).reshape(-1, 4).T
         columns = [[base + n], *[[np.concatenate([x[i] for x in held]).tolist()] for i in (1, 2, 3)],
-                   [_packed(words)], [_packed(tokens.astype(np.uint32))], [len(tokens)]]
+                   [_packed(words[often])], [_packed(planes)], [len(tokens)]]
         types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                                           ["block", "doc_ids", "held_out", "sizes", "words", "tokens", "n_tokens"])
@@ -93,8 +98,13 @@ class _Block:
     """One block's words, tokens and distinct pairs."""
 
     def __init__(self, row: dict):
-        self.words = _unpacked(row["words"], np.uint64)
-        self.tokens = _unpacked(row["tokens"], np.uint32).astype(np.int64)
+        by_number = _unpacked(row["words"], np.uint64)
+        order = np.argsort(by_number)
+        self.words = by_number[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        planes = _unpacked(row["tokens"], np.uint8).reshape(4, -1)
+        self.tokens = place[np.ascontiguousarray(planes.T).view(np.uint32)[:, 0]]
         self.sizes = np.array(row["sizes"], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.trains = np.repeat(~np.array(row["held_out"], bool), self.sizes)
