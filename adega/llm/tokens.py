@@ -11,15 +11,20 @@ from functools import lru_cache
 import numpy as np
 
 #: Strings between spaces that a worker remembers the ids of.
-MEMORY = 500_000
+MEMORY = 1_000_000
 _LONG = 80
 #: Characters whose pieces are held at a time.
 AT_ONCE = 1_000_000
-#: White space other than single spaces and line breaks between other characters.
-_UNEVEN = re.compile(r"\s(?:\s|$)|[^\S \n]|^\s")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 _CUT = re.compile(r" (?=\S)")
 
 
+def _is_even(text: str) -> bool:
+    """Whether all white space is single spaces and line breaks between other characters."""
+    return not ("  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[:1].isspace() or text[-1:].isspace()
+                or _OTHER_SPACE.search(text))
+
+
 class TextEncoder:
     """Encodes texts without special tokens; their strings in a text are ordinary text.
 
@@ -72,7 +77,7 @@ class TextEncoder:
     def _encode_some(self, texts: list[str]) -> list[bytes]:
         if not texts or not self.by_piece:
             return self._encode(texts)
-        even = [not _UNEVEN.search(t) for t in texts]
+        even = [_is_even(t) for t in texts]
         cut = [t.replace("\n", " \n").split(" ") if e else _CUT.split(t) for t, e in zip(texts, even, strict=True)]
         heads = self._encode([pieces.pop(0) for pieces in cut])
         new = set().union(*(pieces for pieces, e in zip(cut, even, strict=True) if e)).difference(self.known)
@@ -84,9 +89,13 @@ class TextEncoder:
                    zip(lines, self._encode_pieces([piece[1:] for piece in lines]), strict=True))
         other = list(set().union(*(pieces for pieces, e in zip(cut, even, strict=True) if not e)).difference(self.known, ids))
         ids.update(zip(other, self._encode([" " + piece for piece in other]), strict=True))
-        if len(self.known) < MEMORY:  # frequent pieces come early
-            self.known.update((piece, found) for piece, found in ids.items() if len(piece) <= _LONG)
-        return [head + b"".join([self.known.get(p) or ids[p] for p in pieces]) for head, pieces in zip(heads, cut, strict=True)]
+        # Frequent pieces come early; once the memory is full, new ones stay for this call only.
+        passing = list(ids) if len(self.known) >= MEMORY else [piece for piece in ids if len(piece) > _LONG]
+        self.known.update(ids)
+        found = [head + b"".join(map(self.known.__getitem__, pieces)) for head, pieces in zip(heads, cut, strict=True)]
+        for piece in passing:
+            del self.known[piece]
+        return found
 
 
 @lru_cache(maxsize=2)
