@@ -27,6 +27,8 @@ DDL = {
     "comentario_bronze": ("_id string, ficheiro string, utilizador_id string, produto_id string, "
                           "loja_id string, datahora string, texto string, ingerido_em timestamp_ntz, "
                           "extracted boolean, extracted_on timestamp_ntz"),
+    "feed_bronze": ("_id string, collection string, fonte_nome string, fonte_url string, idioma string, titulo string, "
+                    "link string, sumario string, data_publicacao array<int>, datahora string, extracted boolean"),
     "bronze_flags": "_id string, extracted boolean, extracted_on timestamp_ntz",
     "bronze_lines": ("_id string, collection string, ficheiro string, ocorrencia bigint, "
                      "cells map<string,string>, ingerido_em timestamp_ntz, extracted boolean"),
