@@ -33,8 +33,6 @@ GRAM = 200
 BLOCK = 100
 #: Bytes of segments that are merged at a time, and of one shard.  An anchor with more is cut at single starts.
 MERGE_BYTES, SHARD_BYTES = 1 << 21, 1 << 18
-#: Places that are sent to all tasks; more are joined by a shuffle.
-BROADCAST_PLACES = 2_000_000
 
 _PLACE = "doc_id long, text_hash long, start long, stop long"
 _LOW = np.uint64((1 << 24) - 1)
@@ -231,10 +229,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
         """``docs`` with an array of the rows of ``places`` for each, null without any."""
         fields = [c for c in places.columns if c not in ("doc_id", "text_hash")]
         lists = stored(places.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(*fields)).alias(column)), column)
-        few = (lists.agg(F.sum(F.size(column))).first()[0] or 0) <= BROADCAST_PLACES
         lists = lists.withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_hash"})
         same = docs["doc_id"].eqNullSafe(F.col("of_id")) & (docs["text_hash"] == F.col("of_hash"))
-        return docs.join(F.broadcast(lists) if few else lists, same, "left").select("doc_id", "text_hash", "text", column)
+        return docs.join(lists.hint("merge"), same, "left").select("doc_id", "text_hash", "text", column)
 
     segments = stored(docs.select("doc_id", "text_hash", "text").mapInArrow(
         _segments(length, gram), f"{_PLACE}, anchor long, content long"), "segments")
