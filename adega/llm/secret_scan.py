@@ -3,8 +3,13 @@
 The patterns find assignments of passwords and tokens, access key ids and long
 hexadecimal runs.  Next to words that announce a credential, every longer string
 is also compressed with zstandard, primed with common identifiers and with the text
-around it.  What costs nearly as many bytes as it has is new to both, as keys are
-and names, paths and repeated values are not, and is reported as ``novel``.
+around it, from which other copies of the string are taken out.  What costs nearly as
+many bytes as it has is new to both, as keys are and names and paths are not, and is
+reported as ``novel``.
+
+A credential found once is reported wherever else it stands in the text, with the kind
+it was found by.  Values that read as plain words (``token: string``) are not followed,
+since the same word elsewhere is no credential.
 """
 
 from __future__ import annotations
@@ -35,6 +40,12 @@ IDENTIFIERS = (b"import from return function const static public private class s
                b"https://www.example.com/index.html http://localhost:8080/api/v1/ application/json content-type utf-8 "
                b"0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 2020-01-01T00:00:00 00000000-0000-0000-0000 ")
 
+#: Values made of words, which are not followed through the text, and what may surround a value without being part of it.
+WORDS = re.compile(r"(?:[A-Z]{0,3}+[a-z]{2,}+[+/_.=-]*+)++|[A-Z+/_.=-]++")
+EDGES = "+/_.=-"
+#: Fewest characters of a value that is followed, and of one that is also found inside longer words.
+SHORTEST, INSIDE = 6, 16
+
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
 
@@ -47,6 +58,33 @@ def novelty(value: str, around: str, identifiers: bytes = IDENTIFIERS) -> float:
     return (len(press.compress(value.encode())) - len(press.compress(b""))) / len(value)
 
 
+def _value(string: str) -> str:
+    """What is assigned in ``string``, or all of it, without padding and outer marks."""
+    value = string.rstrip("=").rpartition("=")[2].strip(EDGES)
+    return value if len(value) >= INSIDE else string.strip(EDGES)
+
+
+def _surroundings(text: str, start: int, stop: int) -> str:
+    """The text around a string, with other copies of its value blanked out."""
+    value, size = _value(text[start:stop]), stop - start
+    before, after = text[max(0, start - AROUND - size):start], text[stop:stop + AROUND + size]
+    blank = " " * len(value)
+    return before.replace(value, blank)[-AROUND:] + " " + after.replace(value, blank)[:AROUND]
+
+
+def _copies(text: str, values: dict[str, str]) -> Iterator[tuple[str, int, int]]:
+    """``(kind, start, stop)`` of every place of the ``values``, which have their kinds, in one pass over the text."""
+    sizes: dict[str, set[int]] = {}
+    for value in values:
+        sizes.setdefault(value[:SHORTEST], set()).add(len(value))
+    for start in range(len(text) - SHORTEST + 1 if sizes else 0):
+        for size in sizes.get(text[start:start + SHORTEST], ()):
+            stop = start + size
+            kind = values.get(text[start:stop])
+            if kind and (size >= INSIDE or not (text[start - 1:start].isalnum() or text[stop:stop + 1].isalnum())):
+                yield kind, start, stop
+
+
 def _novel_spans(text: str, lower: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     places = set()
     for word in SENSITIVE:
@@ -61,8 +99,7 @@ def _novel_spans(text: str, lower: str, taken: list[tuple[int, int]]) -> Iterato
         while start <= limit and (m := CANDIDATE.search(text, start, limit + AROUND)) and m.start() <= limit:
             start, stop = CANDIDATE.match(text, m.start()).span()
             if not any(start < b and a < stop for a, b in taken):
-                around = text[max(0, start - AROUND):start] + " " + text[stop:stop + AROUND]
-                if novelty(text[start:stop], around) >= NOVELTY:
+                if novelty(text[start:stop], _surroundings(text, start, stop)) >= NOVELTY:
                     yield start, stop
             start = done = stop
 
@@ -72,13 +109,23 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if not text:
         return []
     lower = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")  # lowers A-Z alone
-    found = []
+    found, values = [], {}
     if any(word in lower for word in ("password", "passwd", "secret", "token", "api")):
-        found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [("assign", *m.span()) for m in assigned]
+        values = {_value(m[2]): "assign" for m in assigned}
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     taken = [(a, b) for _, a, b in found]
-    found += [("novel", a, b) for a, b in _novel_spans(text, lower, taken)]
+    novel = [("novel", a, b) for a, b in _novel_spans(text, lower, taken)]
+    found += novel
+    values = {_value(text[a:b]): "novel" for _, a, b in novel} | values
+    values = {value: kind for value, kind in values.items() if len(value) >= SHORTEST and not WORDS.fullmatch(value)}
+    if values:
+        covered = bytearray(len(text))
+        for _, a, b in found:
+            covered[a:b] = b"\1" * (b - a)
+        found += [(kind, a, b) for kind, a, b in _copies(text, values) if covered.find(0, a, b) >= 0]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
