@@ -1,11 +1,12 @@
 """Credentials in texts: three fixed patterns, and strings that a primed compressor cannot shorten.
 
 The patterns find assignments of passwords and tokens, access key ids and long
-hexadecimal runs.  Next to words that announce a credential, every longer string
-is also compressed with zstandard, primed with common identifiers and with the text
-around it, from which other copies of the string are taken out.  What costs nearly as
-many bytes as it has is new to both, as keys are and names and paths are not, and is
-reported as ``novel``.
+hexadecimal runs.  Before and after words that announce a credential, and on from
+each secret found there, as in keys of many lines, every longer string is also
+compressed with zstandard, primed with common identifiers and with the text around it,
+from which other copies of the string are taken out.  What costs nearly as many bytes
+as it has is new to both, as keys are and names and paths are not, and is reported as
+``novel``.
 
 A credential found once is reported wherever else it stands in the text, with the kind
 it was found by.  Values that read as plain words (``token: string``) are not followed,
@@ -15,7 +16,7 @@ since the same word elsewhere is no credential.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
@@ -31,7 +32,9 @@ HEX = re.compile("[0-9a-f]{24,}")
 SENSITIVE = ("password", "passwd", "secret", "token", "apikey", "api_key", "api-key", "api key", "private key",
              "access key", "credential", "bearer", "authorization", "client_id", "akia")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-#: Characters after a sensitive word in which a candidate may begin, and those around it that prime the compressor.
+#: The short last line of a key in lines: padded, or before the line that ends the key.
+LAST_LINE = re.compile(r"""(?:\\[rn]|[\s"',>#]|\+(?=\s)){1,48}+([A-Za-z0-9+/]++(?:=++|(?=(?:\\[rn]|[\s"',>#]|\+(?=\s)){1,48}+-----END)))""")
+#: Characters between a candidate and a sensitive word or another secret, on either side, and those around it that prime the compressor.
 REACH, AROUND = 48, 400
 #: Compressed bytes for each byte of a candidate from which it counts as new.
 NOVELTY = 0.6
@@ -85,23 +88,56 @@ def _copies(text: str, values: dict[str, str]) -> Iterator[tuple[str, int, int]]
                 yield kind, start, stop
 
 
-def _novel_spans(text: str, lower: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    places = set()
+def _near(strings: list[tuple[int, int]], words: list[int], is_secret: Callable[[int, int], bool]) -> None:
+    """Ask ``is_secret`` for the strings that begin within reach after a word's end or a secret's end."""
+    limit, at = float("-inf"), 0
+    for start, stop in strings:
+        while at < len(words) and words[at] <= start:
+            limit = max(limit, words[at] + REACH)
+            at += 1
+        if start <= limit and is_secret(start, stop):
+            limit = max(limit, stop + REACH)
+
+
+def _novel_spans(text: str, lower: str, taken: list[tuple[int, int]]) -> set[tuple[int, int]]:
+    words = []
     for word in SENSITIVE:
         at = lower.find(word)
         while at >= 0:
-            places.add(at + len(word))
+            words.append((at, at + len(word)))
             at = lower.find(word, at + len(word))
-    done = 0
-    for place in sorted(places):
-        start = max(place, done)
-        limit = place + REACH
-        while start <= limit and (m := CANDIDATE.search(text, start, limit + AROUND)) and m.start() <= limit:
-            start, stop = CANDIDATE.match(text, m.start()).span()
-            if not any(start < b and a < stop for a, b in taken):
-                if novelty(text[start:stop], _surroundings(text, start, stop)) >= NOVELTY:
-                    yield start, stop
-            start = done = stop
+    if not words:
+        return set()
+    covered = bytearray(len(text))
+    for start, stop in taken:
+        covered[start:stop] = b"\1" * (stop - start)
+    strings = {m.span() for m in CANDIDATE.finditer(text)}
+    # A sensitive word may be part of the string itself, as in client_id=..., so what it leaves is a string too.
+    bare = bytearray(len(text))
+    for start, stop in words:
+        bare[start:stop] = b"\1" * (stop - start)
+    for start, stop in [s for s in strings if bare.find(1, *s) >= 0]:
+        piece = "".join(" " if hidden else c for c, hidden in zip(text[start:stop], bare[start:stop], strict=True))
+        strings |= {(start + m.end() - len(m[0].lstrip("=")), start + m.end()) for m in CANDIDATE.finditer(piece)}
+    known: dict[tuple[int, int], bool] = {}
+    found = set()
+
+    def is_secret(start: int, stop: int) -> bool:
+        if (start, stop) not in known:
+            old = covered.find(1, start, stop) >= 0
+            new = not old and novelty(text[start:stop], _surroundings(text, start, stop)) >= NOVELTY
+            known[start, stop] = old or new
+            if new:
+                found.add((start, stop))
+                covered[start:stop] = b"\1" * (stop - start)
+                if last := LAST_LINE.match(text, stop):
+                    found.add(last.span(1))
+                    covered[last.start(1):last.end(1)] = b"\1" * len(last[1])
+        return known[start, stop]
+
+    _near(sorted(strings), sorted(stop for _, stop in words), is_secret)
+    _near(sorted((-stop, -start) for start, stop in strings), sorted(-start for start, _ in words), lambda a, b: is_secret(-b, -a))
+    return found
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
