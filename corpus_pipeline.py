@@ -15,7 +15,7 @@ from adega.llm.jobs import tokenizer_text
 from adega.llm.near_duplicates import near_duplicates
 from adega.llm.quality import KEEP_SCORE, add_quality, fit_quality
 from adega.llm.secret_scan import redact_secrets
-from adega.session import fresh_folder
+from adega.session import ensure_checkpoint_dir, fresh_folder
 
 NEAR_PERCENT = 80
 
@@ -28,14 +28,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and one row of a repeated id."""
-    found = near_duplicates(docs, NEAR_PERCENT).groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
-    kept = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("kept and rows > 1 and doc_id is not null").select("doc_id").checkpoint()
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Different texts that share an id count as documents of their own, behind all others.
+    """
+    ensure_checkpoint_dir(spark)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
     if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+        dropped = near_duplicates(docs, NEAR_PERCENT).where("not kept").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    high = docs.agg(F.max("doc_id").cast("long")).first()[0]
+    texts = docs.join(repeated, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("shared_id"), F.xxhash64("text").alias("shared_hash")).distinct()
+    texts = texts.withColumn("own_id", F.lit(high + 1) + F.monotonically_increasing_id()).checkpoint()
+    is_text = (docs["doc_id"] == texts["shared_id"]) & (F.xxhash64(docs["text"]) == texts["shared_hash"])
+    own = docs.join(texts, is_text, "left").select(
+        F.coalesce(texts["own_id"], docs["doc_id"]).alias("doc_id"), docs["text"], F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    kept = own.join(near_duplicates(own, NEAR_PERCENT).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    is_shared = F.coalesce(F.col("doc_id") > high, F.lit(False))
+    return kept.where(~is_shared).union(kept.where(is_shared).dropDuplicates(["doc_id"])).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
