@@ -59,17 +59,35 @@ def likeness(a: str, b: str) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(shared / F.greatest(every, F.lit(1)))
 
 
+def _numbers(values: list[float], kind: str) -> Column:
+    """A constant array, written as one text to keep the plan small."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def _count_up_to(limits: list[int], value: Column) -> Column:
+    """How many of the ascending ``limits`` are not above ``value``, by halving steps."""
+    if not limits:
+        return F.lit(0).cast("long")
+    known, steps = _numbers(limits, "long"), [1 << k for k in reversed(range(len(limits).bit_length()))]
+    return F.aggregate(_numbers(steps, "int"), F.lit(0), lambda n, step: F.when(
+        F.get(known, n + step - 1) <= value, n + step).otherwise(n)).cast("long")
+
+
 def group_by_place(docs: DataFrame) -> DataFrame:
     """``docs`` in ranges of descending ``doc_id``, with the columns ``group``, ``place`` and ``guest``.
 
-    Ranges let each task order a few thousand documents.  The first row of a range is also
+    Ranges let each task order a few thousand documents; their limits are quantiles of the
+    ids, so that gaps between ids do not matter.  The first row of a range is also
     a guest of the range before it, and that of the first range a guest of the last.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = (low or 0) - 1, high or 0
-    width = max(1, (high - low + 1) * GROUP_ROWS // max(n, 1))
+    low, n = docs.agg(F.min("doc_id"), F.count("*")).first()
+    low, parts = (low or 0) - 1, n // GROUP_ROWS + 1
     docs = docs.withColumn("place", F.coalesce("doc_id", F.lit(low)))
-    docs = docs.withColumn("group", F.floor((F.lit(high) - F.col("place")) / width).cast("long"))
+    limits = []
+    if parts > 1:
+        shares = _numbers([k / parts for k in range(1, parts)], "double")
+        limits = docs.agg(F.percentile_approx("place", shares, max(10_000, 10 * parts))).first()[0]
+    docs = docs.withColumn("group", F.lit(len(limits)) - _count_up_to(limits, F.col("place")))
     order = Window.orderBy("group")  # one row for each range
     heads = docs.groupBy("group").agg(F.max("place").alias("place")).withColumn("before", F.lag("group").over(order)).checkpoint()
     last = heads.agg(F.max("group")).first()[0] or 0
