@@ -10,17 +10,19 @@ import os
 from datetime import datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adega.llm.curve_packing import pack_along_curve
 from adega.llm.decontamination import find_benchmark_passages
+from adega.llm.filter_audit import audit_filters
 from adega.llm.katz_model import score_texts
 from adega.llm.near_duplicates import near_duplicates
 from adega.llm.page_archive import base32_sha1, read_headers, read_payloads, write_archive
 from adega.llm.quality import score_quality
 from adega.llm.repeated_passages import remove_repeated_passages
 from adega.llm.secret_scan import find_secrets
+from adega.llm.source_mix import mix_sources, words_taken
 from adega.llm.token_files import read_token_files, write_token_files
 from adega.llm.winnowing import compare_with_edits
 from adega.session import fresh_folder
@@ -115,3 +117,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near-duplicates that each document belongs to, and the one document kept of each."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix by source weights 1, 2, 3, 1, 2, ... takes of each document."""
+    docs = _table(spark, folder, "documents")
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", ((number - 1) % 3 + 1).alias("weight"))
+    return words_taken(mix_sources(docs, weights)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in each of their 120 orders, step by step."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
