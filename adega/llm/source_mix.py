@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 16
+#: Slots that one task fills.
+TASK_SLOTS = 1 << 22
 MOST_REPEATS = 3
 #: Each round doubles the places that a number can move to.
 SHUFFLE_ROUNDS = 24
@@ -89,7 +91,9 @@ def _draw_slots(sources: DataFrame, shard_slots: int) -> DataFrame:
     counts = (counts.withColumn("number", drawn_before("stream", "shard")).withColumn("slot", drawn_before("shard", "stream"))
               .withColumn("shard_size", F.sum("drawn").over(Window.partitionBy("shard"))))
     blocks = sources.select("stream", "blocks", F.xxhash64("source").alias("seed"))
-    filled = (counts.join(F.broadcast(blocks) if n_sources <= BROADCAST_SOURCES else blocks, "stream")
+    # A few rows stand for all slots, so they are dealt out by number, which adaptive execution leaves as it is.
+    tasks = max(spark.sparkContext.defaultParallelism, slots // TASK_SLOTS + 1)
+    filled = (counts.repartition(tasks, "shard", "stream").join(F.broadcast(blocks) if n_sources <= BROADCAST_SOURCES else blocks, "stream")
               .withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("drawn") - 1)))
               .withColumn("number", F.col("number") + F.col("k")).withColumn("repeat", F.expr("number div blocks")))
     return filled.select("shard", _shuffled(F.col("slot") + F.col("k"), F.col("shard_size"), F.lit("slots"), F.col("shard")).alias("slot"), "stream",
