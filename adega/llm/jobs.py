@@ -17,6 +17,7 @@ from adega.llm.curve_packing import pack_along_curve
 from adega.llm.decontamination import find_benchmark_passages
 from adega.llm.filter_audit import audit_filters
 from adega.llm.katz_model import score_texts
+from adega.llm.lexical_search import search_documents
 from adega.llm.near_duplicates import near_duplicates
 from adega.llm.page_archive import base32_sha1, read_headers, read_payloads, write_archive
 from adega.llm.quality import score_quality
@@ -127,6 +128,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return words_taken(mix_sources(docs, weights)).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item by shared terms."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each source in each of their 120 orders, step by step."""
     return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
