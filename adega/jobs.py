@@ -225,6 +225,15 @@ def load_feedback(spark: SparkSession, folder: str) -> DataFrame:
                                               "datahora", "source")
 
 
+def stored_feedback(wh: Warehouse, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The feedback stored in ``wh``, whatever columns its files had when they were written.
+
+    A file from before submissions had a time of their own gives them ``run_ts``.
+    """
+    rows = wh.read("website_feedback", {"datahora": f"TIMESTAMP_NTZ '{run_ts:%Y-%m-%d %H:%M:%S}'"})
+    return rows.select("object_id", "email", "comentarios", "classificacao", "datahora", "source", "extracted")
+
+
 def feedback_user_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """User of each valid feedback by exact e-mail, else the unknown user."""
     return _chain(spark, folder).feedback_users.select("object_id", "utilizador_id")
@@ -395,15 +404,20 @@ def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("origin", "origin_id", "idioma", "tokens")
 
 
-def clean_new(c: Chain, wh: Warehouse, origins: list[str], parents: DataFrame | None = None) -> DataFrame:
+def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each labelled text that are no stop words of its language."""
+    raw = RawTables(spark, folder)
+    texts = raw.amostra_rotulada.select("amostra_id", "idioma", text.tokenize(F.lower("texto")).alias("palavras"))
+    return language.remove_stopwords(texts, "palavras", "idioma", language.stop_lists(raw.forma_palavra)).select(
+        "amostra_id", F.coalesce("palavras", F.array().cast("array<string>")).alias("palavras"))
+
+
+def clean_new(c: Chain, wh: Warehouse, origins: list[str]) -> DataFrame:
     """Clean the rows of ``origins`` that have no cleaned row yet, append them and mark their parents.
 
-    ``parents`` replaces the rows to look at.  Returns the rows cleaned by this run.
+    Returns the rows cleaned by this run.
     """
-    todo = []
-    for o in origins:
-        rows = c.text_parents(o) if parents is None else parents.where(F.col("origin") == o)
-        todo.append(keys.insert_if_absent(rows, wh.read(cleaning.SOURCES[o][0]).select("r_id"), ["r_id"]))
+    todo = [keys.insert_if_absent(c.text_parents(o), wh.read(cleaning.SOURCES[o][0]).select("r_id"), ["r_id"]) for o in origins]
     cleaned = c.clean(language.union_all(todo)).checkpoint(eager=True)
     for o in origins:
         _, _, fields, parent_table = cleaning.SOURCES[o]
@@ -444,7 +458,7 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
 # -- sentiment --------------------------------------------------------------------------------
 def sentiment_model_train(spark: SparkSession, folder: str) -> DataFrame:
     """Per-token weights for three sentiment classes from 80% of the labelled sample."""
-    return sentiment.train_sentiment_weights(RawTables(spark, folder).amostra_rotulada)
+    return sentiment.train_sentiment_weights(RawTables(spark, folder).amostra_rotulada).drop("ocorrencias")
 
 
 def sentiment_label(scores: DataFrame) -> DataFrame:
@@ -463,13 +477,14 @@ def write_sentiment_log(c: Chain, wh: Warehouse, origins: list[str] | None = Non
     cleaned row stays single.
     """
     chosen = origins or sentiment.ORIGINS
+    key = ["origin", "r_id"]
     log = wh.read("sentimento").select("origin", F.col("origin_id").alias("r_id"))
-    parents = language.union_all([c.text_parents(o) for o in chosen])
-    todo = keys.insert_if_absent(parents, log, ["origin", "r_id"]).checkpoint(eager=True)
-    new = clean_new(c, wh, chosen, todo)
-    stale = keys.insert_if_absent(todo, new.select("origin", "r_id"), ["origin", "r_id"])
+    new = clean_new(c, wh, chosen)
+    cleaned = language.union_all([wh.read(cleaning.SOURCES[o][0]).select(F.lit(o).alias("origin"), "r_id") for o in chosen])
+    stale = keys.insert_if_absent(cleaned, log.union(new.select(key)), key).checkpoint(eager=True)
     if not stale.isEmpty():
-        new = new.unionByName(c.clean(stale))
+        parents = language.union_all([c.text_parents(o) for o in chosen])
+        new = new.unionByName(c.clean(parents.join(stale, key, "left_semi").select(parents.columns)))
     sentiment.append_log(wh, c.score(new), c.run_ts)
     log = wh.read("sentimento")
     for o in chosen:
@@ -519,15 +534,15 @@ def _logged(c: Chain, wh: Warehouse) -> DataFrame:
 
 def load_dimensions(c: Chain, wh: Warehouse, log: DataFrame | None = None,
                     start: dt.date = gold.CALENDAR_START, end: dt.date = gold.CALENDAR_END) -> dict[str, int]:
+    """Load the dimensions of sales facts and, where a sentiment ``log`` is given, those of sentiment facts."""
     raw = c.raw
     added = {"dim_date": gold.load_dimension(wh, "dim_date", gold.calendar(c.spark, start, end)),
              "dim_metodo_pagamento": gold.load_dimension(wh, "dim_metodo_pagamento",
                                                          gold.payment_members(raw.metodo_pagamento)),
              "dim_regiao": gold.load_dimension(wh, "dim_regiao", gold.region_members(raw.produto)),
-             "dim_produto": gold.load_dimension(wh, "dim_produto", gold.product_members(raw.produto)),
-             "dim_source": gold.load_dimension(wh, "dim_source",
-                                               gold.source_members(c.spark, c.accepted_feedback))}
+             "dim_produto": gold.load_dimension(wh, "dim_produto", gold.product_members(raw.produto))}
     if log is not None:
+        added["dim_source"] = gold.load_dimension(wh, "dim_source", gold.source_members(c.spark, c.accepted_feedback))
         added["dim_tipo_sentimento"] = gold.load_dimension(wh, "dim_tipo_sentimento",
                                                            gold.sentiment_type_members(log))
     added["dim_utilizador"] = gold.load_dimension(wh, "dim_utilizador", gold.user_members(raw.utilizador))
@@ -587,7 +602,8 @@ def dim_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_fact_sales(c: Chain, wh: Warehouse, sales: DataFrame | None = None) -> tuple[int, int]:
-    rows = gold.fact_sales_rows(wh, c.accepted_sales if sales is None else sales, c.raw.utilizador,
+    """Load the facts of ``sales``, else of all accepted sales; their users are looked up once, with their keys."""
+    rows = gold.fact_sales_rows(wh, c.sales_of_any_user if sales is None else sales, c.raw.utilizador,
                                 c.raw.produto, c.raw.metodo_pagamento)
     return gold.load_fact_sales(wh, rows)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Tasks over which the rows of one key are spread.
+SPREAD = 16
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -47,6 +49,19 @@ def assign_serial_keys(df: DataFrame, key_col: str, order_cols, start_after: int
     return keyed.withColumn(key_col, key).drop("_pos", "_part", "_row", "_offset")
 
 
+def number_by_keys(df: DataFrame, key_col: str, order_cols: list[str], start_after: int = 0, existing: DataFrame | None = None) -> DataFrame:
+    """``assign_serial_keys`` for wide rows: only ``order_cols``, which no row may lack, are sorted and stored.
+
+    The numbers are joined back by a hash table of them, so the rows themselves are neither
+    sorted nor stored.  Rows whose ``order_cols`` are in ``existing`` are left out.
+    """
+    ids = df.select(*order_cols)
+    if existing is not None:
+        ids = insert_if_absent(ids, existing, order_cols)
+    numbers = assign_serial_keys(ids, key_col, order_cols, start_after)
+    return df.join(numbers.hint("shuffle_hash"), order_cols)
+
+
 def assign_unique_keys(df: DataFrame, key_col: str, start_after: int = 0) -> DataFrame:
     """Add ``key_col`` with a value above ``start_after`` for each row, no two alike.
 
@@ -68,6 +83,17 @@ def first_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str]) ->
             .select(*key_cols, *[F.col(f"_first.{c}").alias(c) for c in rest]))
 
 
+def spread_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left", copies: int = SPREAD) -> DataFrame:
+    """Join ``table``, which has each ``key`` once, to ``rows`` so that no task gets all rows of one key.
+
+    Rows are dealt over ``copies`` shares by ``row_id``, and each share has a copy of the table's row.
+    Meant for tables that are small beside ``rows``.
+    """
+    shares = table.withColumn("_share", F.explode(F.array(*(F.lit(i) for i in range(copies)))))
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(row_id), F.lit(copies)).cast("int"))
+    return dealt.join(shares, [key, "_share"], how).drop("_share")
+
+
 def insert_if_absent(new_rows: DataFrame, existing: DataFrame, key_cols: list[str]) -> DataFrame:
     """Rows of ``new_rows`` whose key is not yet in ``existing`` (null-safe equality)."""
     cond = None

@@ -77,12 +77,9 @@ def cleaned_rows(parents: DataFrame, parent_key: str, fields: list[str], res: Te
 
 
 def append_cleaned(wh: Warehouse, source: str, cleaned: DataFrame, run_ts) -> int:
-    """Append cleaned rows whose parent is not cleaned yet, with serial ids."""
+    """Append cleaned rows, whose parents must not be cleaned yet, with new unique ids."""
     table, id_col, fields, _ = SOURCES[source]
-    existing = wh.read(table)
-    fresh = keys.insert_if_absent(cleaned, existing.select("r_id"), ["r_id"])
-    start = keys.current_max(existing, id_col)
-    rows = keys.assign_serial_keys(fresh, id_col, ["r_id"], start)
+    rows = keys.assign_unique_keys(cleaned, id_col, keys.current_max(wh.read(table), id_col))
     from pyspark.sql import Observation
     obs = Observation(f"clean-{source}-{run_ts}")
     out = rows.select(id_col, "r_id", *fields, "idioma",
@@ -93,10 +90,12 @@ def append_cleaned(wh: Warehouse, source: str, cleaned: DataFrame, run_ts) -> in
 
 
 def mark_done(wh: Warehouse, table: str, ids: DataFrame, run_ts) -> None:
-    """Add ``ids (r_id)`` to the finished rows of ``table``, kept beside it as ids and stamps alone."""
+    """Add ``ids (r_id)`` to the finished rows of ``table``, kept beside it as ids and stamps alone.
+
+    A run writes only the ids that it finished itself.
+    """
     name = f"{table}_estado"
     new = ids.select("r_id").distinct().withColumn("feito_em", F.lit(run_ts).cast("timestamp_ntz"))
     if wh.exists(name):
-        done = wh.read(name)
-        new = done.unionByName(keys.insert_if_absent(new, done, ["r_id"]))
-    wh.replace(new, name)
+        new = keys.insert_if_absent(new, wh.read(name), ["r_id"])
+    wh.extend(new, name)

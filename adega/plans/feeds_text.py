@@ -36,9 +36,7 @@ def feed_keywords(feeds: DataFrame, forms: DataFrame) -> DataFrame:
     entries = kept.select("_id", cells.month_start(cells.parse_ingest_time("datahora")).alias("mes"),
                           configured_language("idioma").alias("idioma"), words.alias("palavras"))
     entries = language.lemmatize(entries, "palavras", "idioma", language.word_forms(forms))
-    stops = forms.where("vazia").select("idioma", F.col("palavra")).distinct()
+    entries = language.remove_stopwords(entries, "palavras", "idioma", language.stop_lists(forms))
     rows = entries.select("_id", "mes", "idioma", F.explode("palavras").alias("palavra"))
-    list_of = F.when(F.col("idioma") == "en", "en").otherwise("pt")
-    rows = rows.withColumn("_list", list_of).join(stops.withColumnRenamed("idioma", "_list"), ["_list", "palavra"], "left_anti")
     per_entry = rows.groupBy("mes", "idioma", "palavra", "_id").agg(F.count("*").alias("n"))
     return per_entry.groupBy("mes", "idioma", "palavra").agg(F.sum("n").alias("vezes"), F.count("*").alias("entradas"))

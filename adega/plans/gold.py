@@ -121,15 +121,19 @@ def load_dimension(wh: Warehouse, name: str, members: DataFrame) -> int:
 
 
 def user_key_map(wh: Warehouse, users: DataFrame) -> DataFrame:
-    """utilizador_id -> utilizador_key through the user's natural key."""
+    """utilizador_id -> utilizador_key through the user's natural key; NULL for a user without a member."""
     dim = wh.read("dim_utilizador").select("utilizador_key", "nome", F.col("data_nascimento").alias("_nasc"))
     return (users.select("utilizador_id", "nome", F.to_date("data_nascimento").alias("_nasc"))
-            .join(dim, ["nome", "_nasc"]).select("utilizador_id", "utilizador_key"))
+            .join(dim, ["nome", "_nasc"], "left").groupBy("utilizador_id").agg(F.min("utilizador_key").alias("utilizador_key")))
 
 
 def fact_sales_rows(wh: Warehouse, sales: DataFrame, users: DataFrame, produto: DataFrame,
                     metodo: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
-    """Accepted sales with their keys and measures, and ``reasons`` for misses."""
+    """Accepted sales with their keys and measures, and ``reasons`` for misses.
+
+    Sales of users that ``users`` lacks are not accepted ones and are left out.  One buyer may have a large
+    part of all sales, so the sales of each are looked up in several tasks.
+    """
     dates = wh.read("dim_date").select(F.col("date_key").alias("venda_date_key"), F.lit(True).alias("_day"))
     products = (produto.select("produto_id", F.col("produto").alias("nome"), F.col("regiao").alias("nome_regiao"))
                 .join(wh.read("dim_produto").select("nome", "produto_key"), "nome", "left")
@@ -140,8 +144,8 @@ def fact_sales_rows(wh: Warehouse, sales: DataFrame, users: DataFrame, produto:
                .select("metodo_pagamento_id", "metodo_pagamento_key"))
     valor = F.col("quantidade") * F.col("valor_unitario")
     rows = (sales.withColumn("venda_date_key", cells.date_key("datahora"))
-            .join(dates, "venda_date_key", "left")
-            .join(user_key_map(wh, users), "utilizador_id", "left")
+            .join(dates, "venda_date_key", "left"))
+    rows = (keys.spread_lookup(rows, user_key_map(wh, users), "utilizador_id", "bronze_id", "inner")
             .join(products, "produto_id", "left")
             .join(methods, "metodo_pagamento_id", "left"))
     why = reasons((F.col("_day").isNull(), "date"), (F.col("utilizador_key").isNull(), "user"),
@@ -174,8 +178,8 @@ def fact_sentiment_rows(wh: Warehouse, log: DataFrame, users: DataFrame, source_
     sources = wh.read("dim_source").select(F.col("nome").alias("_source"), "source_key")
     src = F.col(source_col) if source_col else F.lit(source_name)
     rows = (log.withColumn("sentimento_date_key", cells.date_key("datahora")).withColumn("_source", src)
-            .join(dates, "sentimento_date_key", "left")
-            .join(user_key_map(wh, users), "utilizador_id", "left")
+            .join(dates, "sentimento_date_key", "left"))
+    rows = (keys.spread_lookup(rows, user_key_map(wh, users), "utilizador_id", "origin_id")
             .join(types, "sentimento", "left")
             .join(sources, "_source", "left"))
     why = reasons((F.col("_day").isNull(), "date"), (F.col("utilizador_key").isNull(), "user"),

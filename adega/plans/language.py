@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,22 +151,48 @@ def word_forms(forms: DataFrame) -> DataFrame:
                         F.nullif("f.raiz", F.lit("")).alias("stem"))
 
 
+def _look_up_words(df: DataFrame, tokens_col: str, lang: Column, entries: DataFrame) -> DataFrame:
+    """Add ``_entries``, a map with the entry of each word of the row that ``entries (lang, token, entry)`` has; NULL without any.
+
+    The dictionary is joined to the distinct words of each distinct text, so it may be of any size and
+    the order of the tokens is never lost.
+    """
+    tokens = F.col(tokens_col)
+    text = F.when(F.size(tokens) > 0, F.struct(F.xxhash64(lang, tokens).alias("a"), F.xxhash64(F.lit(1), lang, tokens).alias("b")))
+    keyed = df.withColumn("_text", text)
+    words = keyed.where("_text is not null").select("_text", lang.alias("lang"), F.explode(F.array_distinct(tokens)).alias("token"))
+    entry = F.struct("token", "entry")
+    found = words.join(entries, ["lang", "token"]).groupBy("_text").agg(F.map_from_entries(F.collect_set(entry)).alias("_entries"))
+    return keyed.join(found, "_text", "left").drop("_text")
+
+
 def lemmatize(df: DataFrame, tokens_col: str, lang_col: str, forms: DataFrame | None) -> DataFrame:
     """Replace each token of a Portuguese or English row by its lemma, else its stem, in place.
 
-    Tokens without either stay, as do those of other languages.  The dictionary travels with the function.
+    Tokens without either stay, as do those of other languages.
     """
     if forms is None:
         return df
-    rows = forms.where(F.col("lang").isin("pt", "en")).select("lang", "token", F.coalesce("lemma", "stem").alias("form"))
-    known = {(r["lang"], r["token"]): r["form"] for r in rows.where("form is not null").collect()}
+    known = forms.where(F.col("lang").isin("pt", "en")).select("lang", "token", F.coalesce("lemma", "stem").alias("entry")).where("entry is not null")
+    found = _look_up_words(df, tokens_col, F.col(lang_col), known)
+    form = F.transform(tokens_col, lambda t: F.coalesce(F.try_element_at("_entries", t), t))
+    return found.withColumn(tokens_col, F.when(F.col("_entries").isNull(), F.col(tokens_col)).otherwise(form)).drop("_entries")
 
-    def replace(tokens: pa.Array, langs: pa.Array) -> pa.Array:
-        return pa.array([row and [known.get((lang, t), t) for t in row]
-                         for row, lang in zip(tokens.to_pylist(), langs.to_pylist())], pa.list_(pa.string()))
 
-    replace.__annotations__ = {"tokens": pa.Array, "langs": pa.Array, "return": pa.Array}
-    return df.withColumn(tokens_col, F.arrow_udf(replace, "array<string>")(tokens_col, lang_col))
+def stop_lists(forms: DataFrame) -> DataFrame:
+    """The stop words of a ``forma_palavra`` table, as ``remove_stopwords`` reads them."""
+    return forms.where("vazia and idioma in ('en', 'pt')").select(F.col("idioma").alias("lang"), F.col("palavra").alias("token")).distinct()
+
+
+def remove_stopwords(df: DataFrame, tokens_col: str, lang_col: str, stops: DataFrame) -> DataFrame:
+    """Drop the stop words of each row's language: the English list ``(lang, token)`` for 'en', the Portuguese one for all others.
+
+    Words are compared exactly; the others keep their order and repeats.
+    """
+    lang = F.when(F.col(lang_col).eqNullSafe("en"), "en").otherwise("pt")
+    found = _look_up_words(df, tokens_col, lang, stops.withColumn("entry", F.lit(True)))
+    kept = F.filter(tokens_col, lambda t: F.try_element_at("_entries", t).isNull())
+    return found.withColumn(tokens_col, F.when(F.col("_entries").isNull(), F.col(tokens_col)).otherwise(kept)).drop("_entries")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

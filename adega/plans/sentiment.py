@@ -77,10 +77,8 @@ def append_log(wh: Warehouse, rows: DataFrame, run_ts) -> int:
     """Append rows not yet logged (by origin and origin_id) with increasing ids:
     in origin order, then by origin_id, after the current maximum."""
     existing = wh.read("sentimento")
-    fresh = keys.insert_if_absent(rows, existing.select("origin", "origin_id"), ["origin", "origin_id"])
-    start = keys.current_max(existing, "sentimento_id")
-    with_rank = fresh.withColumn("_rank", origin_rank())
-    keyed = keys.assign_serial_keys(with_rank, "sentimento_id", ["_rank", "origin_id"], start)
+    keyed = keys.number_by_keys(rows.withColumn("_rank", origin_rank()), "sentimento_id", ["_rank", "origin_id"],
+                                keys.current_max(existing, "sentimento_id"), existing.select(origin_rank().alias("_rank"), "origin_id"))
     from pyspark.sql import Observation
     obs = Observation(f"sentimento-{run_ts}")
     out = keyed.select("sentimento_id", "origin", "origin_id", "utilizador_id", "text", "datahora", "modelo",

@@ -50,7 +50,8 @@ def type_sales(venda_bronze: DataFrame, masters: dict[str, DataFrame]) -> DataFr
     """load_sales rows: typed values plus reasons, 'orphan_<col>' for unknown ids.
 
     Each master lookup is a left join against the distinct master keys, so a
-    sale never fans out.  Ids of tables that ``masters`` lacks are not looked up.
+    sale never fans out; the sales of a hot buyer are spread over several tasks.  Ids of tables
+    that ``masters`` lacks are not looked up.
     """
     typed = typed_sales_values(venda_bronze)
     orphan_checks = []
@@ -59,7 +60,7 @@ def type_sales(venda_bronze: DataFrame, masters: dict[str, DataFrame]) -> DataFr
             continue
         known = masters[table].select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
         flag = f"_known_{col}"
-        typed = typed.join(known.withColumn(flag, F.lit(True)), col, "left")
+        typed = keys.spread_lookup(typed, known.withColumn(flag, F.lit(True)), col, "bronze_id")
         orphan_checks.append((F.col(col).isNotNull() & F.col(flag).isNull(), f"orphan_{col}"))
     orphans = reasons(*orphan_checks)
     return typed.select(*[c for c in SALES_COLUMNS if c != "reasons"],

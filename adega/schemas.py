@@ -8,7 +8,7 @@ Table and column names follow the warehouse's Portuguese naming; ids are
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 REASONS = "reasons array<string>"
 
@@ -97,6 +97,21 @@ DDL = {
 }
 
 
-def schema_of(name: str) -> StructType | None:
+#: Defaults, as SQL, of columns that files written before the table had them lack.
+DEFAULTS = {
+    "website_feedback": {"source": "'website feedback'", "extracted": "false"},
+}
+
+
+def schema_of(name: str, defaults: dict[str, str] | None = None) -> StructType | None:
+    """The schema of a table; ``defaults`` adds to those in ``DEFAULTS``.
+
+    Reading files with it gives a column that a file lacks its default, and keeps every value that a file has, also NULL.
+    """
     ddl = DDL.get(name)
-    return StructType.fromDDL(ddl) if ddl else None
+    if not ddl:
+        return None
+    known = DEFAULTS.get(name, {}) | (defaults or {})
+    # Spark's file readers take the value for rows of files without the column from this field metadata.
+    return StructType([StructField(f.name, f.dataType, True, {"CURRENT_DEFAULT": known[f.name], "EXISTS_DEFAULT": known[f.name]})
+                       if f.name in known else f for f in StructType.fromDDL(ddl)])

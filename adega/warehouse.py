@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adega import schemas
 
 SNAPSHOTS = "_snapshots"
+COMPACT_FILES = 1000
 
 
 class Warehouse:
@@ -68,6 +69,19 @@ class Warehouse:
         writer.parquet(target)
         return target
 
+    def extend(self, df: DataFrame, name: str) -> None:
+        """Add rows to the current content of a snapshot table, which the first call creates.
+
+        Once a table has ``COMPACT_FILES`` files, its content is written anew in fewer.
+        """
+        current = self._current_snapshot(name)
+        if current is None:
+            self.replace(df, name)
+            return
+        df.write.mode("append").parquet(current)
+        if self._fs(current).getContentSummary(self._hadoop_path(current)).getFileCount() >= COMPACT_FILES:
+            self.replace(self.read(name), name)
+
     # -- append tables -------------------------------------------------------
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
@@ -81,9 +95,10 @@ class Warehouse:
             return True
         return self._exists(f"{self.path(name)}/_SUCCESS")
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, defaults: dict[str, str] | None = None) -> DataFrame:
+        """The table's content; columns that older files of an append table lack have their declared default, or that of ``defaults``."""
         snapshot = self._current_snapshot(name)
-        schema = schemas.schema_of(name)
+        schema = schemas.schema_of(name, defaults)
         if snapshot:
             return self.spark.read.parquet(snapshot)
         if self._exists(f"{self.path(name)}/_SUCCESS"):
