@@ -22,7 +22,7 @@ from adega.llm.near_duplicates import near_duplicates
 from adega.llm.page_archive import base32_sha1, read_headers, read_payloads, write_archive
 from adega.llm.quality import score_quality
 from adega.llm.repeated_passages import remove_repeated_passages
-from adega.llm.secret_scan import find_secrets
+from adega.llm.secret_scan import PATTERN_KINDS, find_secrets
 from adega.llm.source_mix import mix_sources, words_taken
 from adega.llm.token_files import read_token_files, write_token_files
 from adega.llm.winnowing import compare_with_edits
@@ -110,7 +110,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    by_pattern = F.filter("secrets", lambda s: s["kind"] != "novel")
+    by_pattern = F.filter("secrets", lambda s: s["kind"].isin(*PATTERN_KINDS))
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(_span_text(by_pattern), 256).alias("base_sha256"), _span_text(F.col("secrets")).alias("spans"))
 

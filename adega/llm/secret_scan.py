@@ -8,8 +8,8 @@ from which other copies of the string are taken out.  What costs nearly as many
 as it has is new to both, as keys are and names and paths are not, and is reported as
 ``novel``.
 
-A credential found once is reported wherever else it stands in the text, with the kind
-it was found by.  Values that read as plain words (``token: string``) are not followed,
+A credential found once is reported wherever else it stands in the text: a ``novel`` string as
+such, an assigned value as a ``copy``.  Values that read as plain words (``token: string``) are not followed,
 since the same word elsewhere is no credential.
 """
 
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-KINDS = ("assign", "access", "hex", "novel")
+PATTERN_KINDS = ("assign", "access", "hex")
+KINDS = (*PATTERN_KINDS, "novel", "copy")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
@@ -149,7 +150,7 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     if any(word in lower for word in ("password", "passwd", "secret", "token", "api")):
         assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         found += [("assign", *m.span()) for m in assigned]
-        values = {_value(m[2]): "assign" for m in assigned}
+        values = {_value(m[2]): "copy" for m in assigned}
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     taken = [(a, b) for _, a, b in found]

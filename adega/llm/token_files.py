@@ -32,6 +32,12 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), uri
 
 
+def _shared(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system, so that tasks write where Spark itself does; without one, the default is meant."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 class TokenFile:
     """Random access to the ids of one file, mapped into memory where the file is local."""
 
@@ -66,6 +72,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, length: int
     ``folder/files`` names those that count, so lost executors leave nothing wrong.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    folder = _shared(docs.sparkSession, folder)
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(spec.value)
@@ -118,6 +125,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it; ``ids``, with the end id, are
     little-endian unsigned 32-bit integers in one binary value.
     """
+    folder = _shared(spark, folder)
     files = spark.read.parquet(f"{folder}/files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     placed = files.withColumn("before", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
@@ -136,5 +144,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([part["doc_id"], starts, part["n_tokens"], pa.array(ids, pa.binary())],
                                                      ["doc_id", "start", "n_tokens", "ids"])
 
-    return (placed.where("n_docs > 0").select("file", "before").repartition("file")
+    # A row stands for a whole file, so the rows are dealt out by number, which adaptive execution leaves as it is.
+    return (placed.where("n_docs > 0").select("file", "before").repartition(max(1, files.count()))
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))

@@ -26,7 +26,7 @@ def _is_even(text: str) -> bool:
 
 
 class TextEncoder:
-    """Encodes texts without special tokens; their strings in a text are ordinary text.
+    """Encodes texts without adding special tokens; where their strings stand in a text they become their ids.
 
     A byte-level tokenizer never joins what stands before a space with the space and
     the word behind it, nor a single line break with either side.  So texts are cut there
@@ -39,8 +39,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(specification)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(specification)
+        added = [re.escape(token["content"]) for token in parts.get("added_tokens") or []]
+        self.special = re.compile("|".join(added) or r"(?!)")
         cutter = parts.get("pre_tokenizer") or {}
         self.by_piece = (cutter.get("type") == "ByteLevel" and not cutter.get("add_prefix_space")
                          and cutter.get("use_regex", True) and not parts.get("normalizer"))
@@ -78,7 +79,8 @@ class TextEncoder:
         if not texts or not self.by_piece:
             return self._encode(texts)
         even = [_is_even(t) for t in texts]
-        cut = [t.replace("\n", " \n").split(" ") if e else _CUT.split(t) for t, e in zip(texts, even, strict=True)]
+        # What stands beside a special token is encoded as if the text ended there, so such texts stay whole.
+        cut = [[t] if self.special.search(t) else t.replace("\n", " \n").split(" ") if e else _CUT.split(t) for t, e in zip(texts, even, strict=True)]
         heads = self._encode([pieces.pop(0) for pieces in cut])
         new = set().union(*(pieces for pieces, e in zip(cut, even, strict=True) if e)).difference(self.known)
         lines = [piece for piece in new if piece[0] == "\n"]

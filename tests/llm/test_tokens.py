@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 from llm_rows import rows
+from tokenizers import Tokenizer
 
 from adega.llm.curve_packing import hilbert_keys, pack_along_curve
 from adega.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -20,6 +21,7 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer):
     texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 14))) for _ in range(5000)] + ["x" * 3000]
     want = [np.array(x.ids, encoder.dtype).tobytes() for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert list(encoder.encode(texts)) == want
+    assert np.frombuffer(next(encoder.encode(["a <|endoftext|>"])), encoder.dtype).tolist() == Tokenizer.from_str(tokenizer).encode("a <|endoftext|>", add_special_tokens=False).ids
 
 
 def test_token_files_hold_every_document(spark, tmp_path, odd_texts, tokenizer):
