@@ -21,10 +21,13 @@ NEAR_PERCENT = 80
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones rejects."""
+    """Drop the documents that a model of the labelled ones rejects.
+
+    Null and empty texts are scored like any other, rows without id too; all columns stay as they are.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = add_quality(docs, model, "quality_score")
-    return scored.where(F.col("quality_score") >= KEEP_SCORE).select(docs.columns)
+    name = "score" + "_" * max(map(len, docs.columns))  # longer than any other
+    return add_quality(docs, model, name).where(F.col(name) >= KEEP_SCORE).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,15 +53,21 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts hold none and stay; rows that share an id are told apart by their text.
+    """
     found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     bad = found.where("n_hit > 0").select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash"))
-    is_bad = docs["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(docs["text"]) == F.col("bad_hash"))
+    is_bad = docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["bad_hash"])
     return docs.join(bad, is_bad, "left_anti")
 
 
 def redact_document_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials in the texts by a mark and count the characters anew."""
+    """Replace credentials in the texts by a mark and count the characters anew.
+
+    Every row stays, null and empty texts unchanged.
+    """
     clean = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return clean
@@ -66,7 +75,10 @@ def redact_document_secrets(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the token ids of the documents into training sequences, similar documents together."""
+    """Pack the token ids of the documents into training sequences, similar documents together.
+
+    Null and empty texts have an end id alone; columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return pack_along_curve(docs, tokenizer_text())
 
 
