@@ -20,7 +20,7 @@ from adega.operators import flags, keys
 from adega.operators.quality import foreign_key_orphans as find_orphans
 from adega.operators.quality import key_violations as find_key_violations
 from adega.operators.quality import profile_columns
-from adega.plans import cleaning, customers, feeds_text, gold, language, reports, segments, sentiment, silver
+from adega.plans import cleaning, customers, feeds_text, gold, language, products, reports, segments, sentiment, silver
 from adega.plans import token_model
 from adega.plans.chain import DEFAULT_AS_OF, DEFAULT_RUN_TS, Chain, UNKNOWN_USER
 from adega.session import fresh_folder
@@ -116,6 +116,33 @@ def dim_segment(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("dim_segmentacao")
 
 
+def segment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, spending, age, favourite region and mood of each customer segment of one clustering."""
+    c = _chain(spark, folder)
+    wh = _warehouse(spark, "segment_report")
+    segs = run_segmentation(c, wh, c.run_ts)
+    return segments.segment_report(segs, wh.read("feature_utilizador"), c.sales_of_any_user, c.raw.produto, c.sentiment_rows)
+
+
+def product_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product sold in each month, and what customers wrote about it and how they rated it."""
+    c = _chain(spark, folder)
+    ratings = customers.feedback_last_purchase(c.feedback_users, c.sales_of_any_user)
+    return products.product_report(c.sales_of_any_user, c.accepted_comments, c.sentiment_rows, ratings, c.raw.utilizador, c.raw.produto)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Bottles of each product that will be sold in each month of the second half of 2025."""
+    c = _chain(spark, folder)
+    return products.demand_forecast(c.sales_of_any_user, c.raw.utilizador, c.raw.produto, dt.date(2025, 7, 1))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each buyer that they have not bought, the most fitting first."""
+    c = _chain(spark, folder)
+    return products.product_recommendations(c.sales_of_any_user, c.raw.utilizador)
+
+
 def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The person behind each account: accounts with one e-mail, or one name and date of birth."""
     return customers.duplicate_customers(RawTables(spark, folder).utilizador)
@@ -314,10 +341,10 @@ def run_bronze_to_silver(c: Chain, wh: Warehouse, venda: DataFrame, comments: Da
     for fonte, (bronze_rows, typer, loader, flag_table) in jobs.items():
         try:
             flags_now = wh.read(f"{flag_table}_flags") if wh.exists(f"{flag_table}_flags") else None
-            current = silver.with_latest_flags(bronze_rows, flags_now)
-            counts = loader(wh, typer(current.where(flags.is_pending())), run_ts)
+            pending = silver.with_latest_flags(bronze_rows, flags_now).where(flags.is_pending())
+            counts = loader(wh, typer(pending), run_ts)
             handled = counts.typed.select(F.col("bronze_id").alias("_id"))
-            wh.replace(flags.mark_extracted(current, handled, run_ts), f"{flag_table}_flags")
+            wh.extend(flags.mark_extracted(pending, handled, run_ts).where("extracted"), f"{flag_table}_flags")
             out[fonte] = (counts.read, counts.written, counts.rejected)
         except Exception as error:
             errors.append(error)

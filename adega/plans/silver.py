@@ -165,8 +165,9 @@ def load_feedback(wh: Warehouse, accepted_rows: DataFrame, run_ts) -> LoadCounts
 
 
 def reject_feedback(wh: Warehouse, validated: DataFrame, run_ts) -> int:
-    """Append the submissions that are not valid to quarantine, with their reasons; returns how many."""
+    """Append the submissions that are not valid and not there yet to quarantine, with their reasons; returns how many."""
     rows = validated.where(~F.col("valid")).select("post_id", "reasons")
+    rows = keys.insert_if_absent(rows, wh.read("website_feedback_rejeitado"), ["post_id"])
     return _observed_append(wh, rows, "website_feedback_rejeitado", f"website_feedback_rejeitado-{run_ts}")
 
 

@@ -83,6 +83,29 @@ def clean_and_score(spark: SparkSession, source: str, schema: StructType, users:
     return _run(stream, checkpoint, max_files)
 
 
+def daily_sales(spark: SparkSession, source: str, schema: StructType, masters: dict[str, DataFrame], out: str,
+                checkpoint: str, max_files: int = 1):
+    """Totals of accepted sales per day and store, kept in the state store; each batch writes those it changed.
+
+    Values are summed as decimals, so the order of arrival does not matter.
+    """
+    sales = silver.accepted(silver.type_sales(_source(spark, source, schema, max_files), masters))
+    value = (F.col("quantidade") * F.col("valor_unitario")).cast("decimal(38,10)")
+    totals = sales.groupBy(F.to_date("datahora").alias("dia"), "loja_id").agg(
+        F.count(F.lit(1)).alias("vendas"), F.sum("quantidade").alias("quantidade"), F.sum(value).alias("valor"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(out, batch_id))
+
+    return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, max_files)
+
+
+def current_daily_sales(spark: SparkSession, out: str) -> DataFrame:
+    """The totals that ``daily_sales`` has reached: the last written version of each day and store."""
+    last = spark.read.parquet(out).groupBy("dia", "loja_id").agg(F.max_by(F.struct("vendas", "quantidade", "valor"), "batch_id").alias("last"))
+    return last.select("dia", "loja_id", "last.vendas", "last.quantidade", F.col("last.valor").cast("double").alias("valor"))
+
+
 def feed_dedup(spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str,
                max_files: int = 1):
     """Keyed state per feed entry (earliest fetch and fetch count), kept across
