@@ -60,7 +60,9 @@ def type_sales(venda_bronze: DataFrame, masters: dict[str, DataFrame]) -> DataFr
             continue
         known = masters[table].select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
         flag = f"_known_{col}"
-        typed = keys.spread_lookup(typed, known.withColumn(flag, F.lit(True)), col, "bronze_id")
+        known = known.withColumn(flag, F.lit(True))
+        # Only users are many; the other tables are small enough to be broadcast.
+        typed = keys.spread_lookup(typed, known, col, "bronze_id") if table == "utilizador" else typed.join(known, col, "left")
         orphan_checks.append((F.col(col).isNotNull() & F.col(flag).isNull(), f"orphan_{col}"))
     orphans = reasons(*orphan_checks)
     return typed.select(*[c for c in SALES_COLUMNS if c != "reasons"],

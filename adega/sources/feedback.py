@@ -42,11 +42,10 @@ def parse_feedback(posts: DataFrame) -> DataFrame:
     ``source`` and ``extracted`` are always set here, whatever the body says;
     ``extra`` keeps every other top-level key with its JSON text.
     """
-    body = F.from_json(F.col("corpo"), "map<string,variant>")
     # The parser stops after the first value of a text; in an array it reads all of them.
-    values = F.from_json(F.concat(F.lit("["), F.col("corpo"), F.lit("]")), "array<string>")
-    one_object = F.col("corpo").rlike(r"(?s)^\s*\{.*\}\s*\z") & (F.size(values) == 1)
-    parsed = posts.select("post_id", "recebido_em", F.when(one_object, body).alias("_m"))
+    values = F.from_json(F.concat(F.lit("["), F.col("corpo"), F.lit("]")), "array<map<string,variant>>")
+    one_object = (F.size(values) == 1) & F.col("corpo").rlike(r"(?s)^\s*\{.*\}\s*\z")
+    parsed = posts.select("post_id", "recebido_em", F.when(one_object, F.get(values, F.lit(0))).alias("_m"))
     m = F.col("_m")
     ok = m.isNotNull()
     extra = F.transform_values(F.map_filter(m, lambda k, v: ~k.isin(*KNOWN_KEYS)), lambda k, v: F.to_json(v))
