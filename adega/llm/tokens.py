@@ -11,7 +11,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Strings between spaces that a worker remembers the ids of.
-MEMORY = 400_000
+MEMORY = 1_000_000
 _LONG = 80
 #: Characters whose pieces are held at a time.
 AT_ONCE = 1_000_000
