@@ -174,7 +174,7 @@ def in_held_out_fold(doc_id: Column) -> Column:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
         x = text_features(batch["text"])
         yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64())), batch["quality"]],
                                          ["features", "quality"])
