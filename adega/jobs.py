@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adega import erasure
 from adega.functions import cells, text
 from adega.operators import flags, keys
 from adega.operators.quality import foreign_key_orphans as find_orphans
@@ -143,6 +144,19 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_recommendations(c.sales_of_any_user, c.raw.utilizador)
 
 
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Load users, sales, comments and feedback, then erase the customers inactive since 2025: rows left and changed."""
+    c = _chain(spark, folder)
+    wh = _warehouse(spark, "customer_erasure")
+    wh.replace(c.raw.utilizador, "utilizador")
+    silver.load_sales(wh, c.typed_sales, c.run_ts)
+    silver.load_comments(wh, c.typed_comments, c.run_ts)
+    silver.load_feedback(wh, c.accepted_feedback, c.run_ts)
+    changed = erasure.erase_inactive(wh, dt.date(2025, 1, 1))
+    rows = [(t, wh.read(t).count(), changed[t]) for t in ("utilizador", "venda", "file_csv_comentarios", "website_feedback")]
+    return spark.createDataFrame(rows, "tabela string, n bigint, n_alteradas bigint")
+
+
 def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The person behind each account: accounts with one e-mail, or one name and date of birth."""
     return customers.duplicate_customers(RawTables(spark, folder).utilizador)

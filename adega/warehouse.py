@@ -84,10 +84,11 @@ class Warehouse:
 
     # -- append tables -------------------------------------------------------
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        """Add rows to a table, also to one that was replaced whole in between."""
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self._current_snapshot(name) or self.path(name))
 
     # -- reading -------------------------------------------------------------
     def exists(self, name: str) -> bool:
