@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import threading
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -12,6 +13,8 @@ import numpy as np
 
 #: Strings between spaces that a worker remembers the ids of.
 MEMORY = 1_000_000
+#: Seconds without use after which it forgets them, so that other jobs in the same worker have its memory.
+FORGET_AFTER = 10
 _LONG = 80
 #: Characters whose pieces are held at a time.
 AT_ONCE = 1_000_000
@@ -49,6 +52,12 @@ class TextEncoder:
         if self.by_piece:
             (self.line_break,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        self.lock = threading.Lock()
+        self.timer: threading.Timer | None = None
+
+    def _forget(self) -> None:
+        with self.lock:
+            self.known = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -71,9 +80,19 @@ class TextEncoder:
             held.append(text or "")
             size += len(held[-1])
             if size >= AT_ONCE:
-                yield from self._encode_some(held)
+                yield from self._encode_held(held)
                 held, size = [], 0
-        yield from self._encode_some(held)
+        yield from self._encode_held(held)
+
+    def _encode_held(self, texts: list[str]) -> list[bytes]:
+        with self.lock:
+            if self.timer:
+                self.timer.cancel()
+            found = self._encode_some(texts)
+            self.timer = threading.Timer(FORGET_AFTER, self._forget)
+            self.timer.daemon = True
+            self.timer.start()
+        return found
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
         if not texts or not self.by_piece:
