@@ -94,6 +94,12 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield block()
 
 
+def _slices(parts: np.ndarray) -> list[tuple[int, int, int]]:
+    """``(part, start, stop)`` for each partition that stands in the ascending ``parts``."""
+    found, starts = np.unique(parts, return_index=True)
+    return list(zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(parts)], strict=True))
+
+
 class _Block:
     """One block's words, tokens and distinct pairs."""
 
@@ -124,7 +130,7 @@ class _Block:
         places = np.where(self.is_hot, places + self.words[self.second] * np.uint64(0x9E3779B97F4A7C15), places)
         part = _part_of(mix(places), parts)
         self.order = np.argsort(part, kind="stable")
-        self.limits = np.searchsorted(part[self.order], np.arange(parts + 1))
+        self.slices = _slices(part[self.order])
 
 
 def _ask_for_words(parts: int):
@@ -132,10 +138,9 @@ def _ask_for_words(parts: int):
         for row in (r for batch in batches for r in batch.to_pylist()):
             block = _Block(row)
             counts = block.word_counts()
-            limits = np.searchsorted(_part_of(block.words, parts), np.arange(parts + 1))
             yield pa.RecordBatch.from_pylist([
                 {"block": row["block"], "part": k, "words": _packed(block.words[a:b]), "counts": _packed(counts[a:b])}
-                for k, (a, b) in enumerate(zip(limits[:-1], limits[1:], strict=True)) if a < b],
+                for k, a, b in _slices(_part_of(block.words, parts))],
                 pa.schema([("block", pa.int64()), ("part", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())]))
 
     return run
@@ -171,16 +176,15 @@ def _ask_for_pairs(parts: int, often: float):
             block, counts = _Block(row), _joined(answers)
             block.find_pairs(counts, parts, often)
             local = np.bincount(block.pair_of[block.trains], minlength=len(block.first))
-            for k, (a, b) in enumerate(zip(block.limits[:-1], block.limits[1:], strict=True)):
-                if a < b:
-                    own_pairs = block.order[a:b]
-                    firsts, lengths = _runs(block.first[own_pairs])
-                    # 40 bits tell the followers of one word apart
-                    followers = (block.words[block.second[own_pairs]] >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
-                    rows.append({"block": row["block"], "part": k, "firsts": _packed(block.words[firsts]), "lengths": _packed(lengths),
-                                 "hot": _packed(counts[firsts] > often), "seconds": followers.tobytes(),
-                                 "counts": _packed(local[own_pairs].astype(np.uint32)),
-                                 "second_counts": _packed(counts[block.second[own_pairs]].astype(np.uint64))})
+            for k, a, b in block.slices:
+                own_pairs = block.order[a:b]
+                firsts, lengths = _runs(block.first[own_pairs])
+                # 40 bits tell the followers of one word apart
+                followers = (block.words[block.second[own_pairs]] >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
+                rows.append({"block": row["block"], "part": k, "firsts": _packed(block.words[firsts]), "lengths": _packed(lengths),
+                             "hot": _packed(counts[firsts] > often), "seconds": followers.tobytes(),
+                             "counts": _packed(local[own_pairs].astype(np.uint32)),
+                             "second_counts": _packed(counts[block.second[own_pairs]].astype(np.uint64))})
         binary = ("firsts", "lengths", "hot", "seconds", "counts", "second_counts")
         return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("part", pa.int64()), *[(n, pa.binary()) for n in binary]]))
 
