@@ -7,9 +7,11 @@ differences.  Every way to leave ``ERRORS`` symbols out of a chunk gives a key,
 all such pairs share a key.  Links are then confirmed on the full shingle sets.
 
 Groups of copies stay linear: equal sets are one representative, and a key links its
-members to one centre.  Where members of a centre's keys are still apart after that,
-they are compared with each other in blocks of bounded size, spread over many
-tasks, each of which returns no more links than join what was apart.
+members to one centre.  Members that this leaves outside the group's main component are
+compared with the whole group in blocks of bounded size, spread over many tasks, each
+of which returns no more links than join what was apart.  A group with more outsiders
+than a block holds, such as pages of one template, is split first: sets of a link share
+one of their rarest shingles, so only members that do are compared.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ CHUNKS, CHUNK_SYMBOLS, ERRORS = 8, 6, 1
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: Members of a group that are compared with as many others at a time.
 BLOCK = 512
+#: Shingles are counted in this many slots, a power of two, to tell rare ones from common ones.
+SLOTS = 1 << 20
 #: Symbols in which signatures of a link may differ; at a likeness of 0.8 more do so in about one of a million links.
 MAX_DISTANCE = 24
 
@@ -119,6 +123,74 @@ def _confirm(percent: int):
     return run
 
 
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, np.int64)
+    for batch in _small(batches):
+        for shingles in batch["shingles"]:
+            np.add.at(total, np.frombuffer(shingles.as_buffer(), np.uint64) & np.uint64(SLOTS - 1), 1)
+    slots = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.array(total[slots])], ["slot", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int):
+    """A row for each of a set's rarest shingles, as many as a set of a link can lack and one more.
+
+    All sets order shingles alike, so two sets of a link share one of these whatever the counts are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches):
+            rare = []
+            for shingles in batch["shingles"]:
+                own = np.frombuffer(shingles.as_buffer(), np.uint64)
+                order = np.argsort(counts[own & np.uint64(SLOTS - 1)], kind="stable")
+                rare.append(own[order[:len(own) + percent * len(own) // -100 + 1]])
+            if rare:
+                rows = np.repeat(np.arange(len(rare)), [len(x) for x in rare])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(rare).view(np.int64)), batch["rep"].take(pa.array(rows)), batch["label"].take(pa.array(rows))],
+                    ["centre", "rep", "label"])
+
+    return run
+
+
+def _split_by_rarest(members: DataFrame, percent: int) -> DataFrame:
+    """Groups ``(centre, rep, label)`` of ``members (rep, label, shingles)`` that share a rare shingle.
+
+    Groups with the same members are one.
+    """
+    found = members.mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.float32)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    groups = members.mapInArrow(_rarest(counts, percent), "centre long, rep long, label long").checkpoint()
+    alike = [F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("rep", F.lit(k))).alias(f"sum_{k}") for k in range(2)]]
+    once = (groups.groupBy("centre").agg(*alike, F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+            .groupBy("n", "sum_0", "sum_1").agg(F.min("centre").alias("centre")))
+    return groups.join(once.select("centre"), "centre")
+
+
+def _find_outsiders(groups: DataFrame) -> DataFrame:
+    """``(centre, main, outside, inside)``: a group's most common label, and how many members lack and have it.
+
+    Groups of one label are left out.
+    """
+    labels = groups.groupBy("centre", "label").agg(F.count("*").alias("n"))
+    return (labels.groupBy("centre").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("members"))
+            .where("members > most.n")
+            .select("centre", F.col("most.label").alias("main"), (F.col("members") - F.col("most.n")).alias("outside"),
+                    F.col("most.n").alias("inside")))
+
+
+def _deal_to_blocks(groups: DataFrame, outsiders: DataFrame) -> DataFrame:
+    """A row for each pair of blocks that a member takes part in: outsiders meet all blocks, others those of outsiders."""
+    first, rest = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("outside", "inside"))
+    is_outside, place, own, other = F.col("label") != F.col("main"), F.xxhash64("rep"), F.col("own"), F.col("other")
+    return (groups.join(outsiders, "centre")
+            .withColumn("own", F.when(is_outside, F.pmod(place, first)).otherwise(first + F.pmod(place, rest)).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_outside, first + rest).otherwise(first) - 1)))
+            .select("centre", F.concat_ws("-", F.least("own", other), F.greatest("own", other)).alias("pair"),
+                    (own <= other).alias("is_left"), (own >= other).alias("is_right"), "rep", "label"))
+
+
 def _compare(left: list[tuple], right: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
     """A link for every two labels that any pair of a left and a right member joins.
 
@@ -206,15 +278,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     around = buckets.select("centre", "rep").distinct().join(labels.withColumnRenamed("id", "rep"), "rep", "left").select(
         "centre", "rep", F.coalesce("component", "rep").alias("label"))
-    mixed = around.groupBy("centre").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"),
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low <> high")
-    own, other = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"), F.col("other")
-    spread = (around.join(mixed.select("centre", "blocks"), "centre")
-              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("centre", F.concat_ws("-", F.least("own", other), F.greatest("own", other)).alias("pair"),
-                      (F.col("own") <= other).alias("is_left"), (F.col("own") >= other).alias("is_right"), "rep", "label")
-              .join(shingles, "rep").select("centre", "pair", "is_left", "is_right", "rep", "label", "shingles"))
+    outsiders = _find_outsiders(around).checkpoint()
+    many = around.join(outsiders.where(F.col("outside") > BLOCK), "centre").select("rep", "label").distinct()
+    split = _split_by_rarest(many.join(shingles, "rep"), percent)
+    dealt = _deal_to_blocks(around, outsiders.where(F.col("outside") <= BLOCK)).union(_deal_to_blocks(split, _find_outsiders(split)))
+    spread = dealt.join(shingles, "rep").select("centre", "pair", "is_left", "is_right", "rep", "label", "shingles")
     more = (spread.repartition("centre", "pair").sortWithinPartitions("centre", "pair")
             .mapInArrow(_link_blocks(percent), "a long, b long").checkpoint())
     if not more.isEmpty():

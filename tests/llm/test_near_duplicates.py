@@ -2,6 +2,7 @@ import re
 
 import pytest
 from llm_rows import rows, words
+from pyspark.sql import functions as F
 
 from adega.llm import near_duplicates as near
 from adega.operators.components import connected_components
@@ -40,6 +41,17 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert got == expected(texts, 85)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 8)
+    frame = words(70, 160)
+    texts = [(k, f"{frame} {words(100 + k, 40)}") for k in range(60)] + [(60, f"{frame} {words(103, 40)} more")]
+    got = {r["doc_id"]: tuple(r[1:]) for r in near.near_duplicates(rows(spark, texts), 85).collect()}
+    assert got == expected(texts, 85) and got[60][1] == 3 and got[4][1] == 4
+    described = rows(spark, texts).mapInArrow(near._write_sets, "rep long, shingles binary")
+    groups = near._split_by_rarest(described.withColumn("label", F.col("rep")), 85).collect()
+    assert {r["rep"] for r in groups} == {3, 60} and len(groups) == 2
+
+
 def test_odd_rows_get_a_row_each(spark, odd_texts):
     got = near.near_duplicates(rows(spark, odd_texts), 80).collect()
     assert len(got) == len(odd_texts)
