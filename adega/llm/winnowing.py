@@ -16,6 +16,8 @@ WINDOW_GRAMS = 8
 PLACE_BITS = 24
 #: Documents, on average, that stand in one group when each is given its successor.
 GROUP_ROWS = 4096
+#: Ranges of ids are found in two steps by at most this many limits each, so that all limits take 134 MB at most.
+LIMITS = 4096
 #: Groups whose first ids are sent to all tasks; more are joined by a shuffle.
 BROADCAST_GROUPS = 500_000
 
@@ -64,13 +66,14 @@ def _numbers(values: list[float], kind: str) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
 
 
-def _count_up_to(limits: list[int], value: Column) -> Column:
-    """How many of the ascending ``limits`` are not above ``value``, by halving steps."""
-    if not limits:
-        return F.lit(0).cast("long")
-    known, steps = _numbers(limits, "long"), [1 << k for k in reversed(range(len(limits).bit_length()))]
-    return F.aggregate(_numbers(steps, "int"), F.lit(0), lambda n, step: F.when(
-        F.get(known, n + step - 1) <= value, n + step).otherwise(n)).cast("long")
+def _count_up_to(limits: Column, most: int, value: Column) -> Column:
+    """How many of the ascending ``limits``, ``most`` at most, are not above ``value``, by halving steps."""
+    steps = _numbers([1 << k for k in reversed(range(most.bit_length()))], "int")
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(limits, n + step - 1) <= value, n + step).otherwise(n))
+
+
+def _quantiles(n: int) -> Column:
+    return F.percentile_approx("place", _numbers([k / n for k in range(n)], "double"), max(10_000, 10 * n))
 
 
 def group_by_place(docs: DataFrame) -> DataFrame:
@@ -83,11 +86,14 @@ def group_by_place(docs: DataFrame) -> DataFrame:
     low, n = docs.agg(F.min("doc_id"), F.count("*")).first()
     low, parts = (low or 0) - 1, n // GROUP_ROWS + 1
     docs = docs.withColumn("place", F.coalesce("doc_id", F.lit(low)))
-    limits = []
-    if parts > 1:
-        shares = _numbers([k / parts for k in range(1, parts)], "double")
-        limits = docs.agg(F.percentile_approx("place", shares, max(10_000, 10 * parts))).first()[0]
-    docs = docs.withColumn("group", F.lit(len(limits)) - _count_up_to(limits, F.col("place")))
+    wide = min(parts, LIMITS)
+    narrow = min(-(-parts // wide), LIMITS)
+    limits = _numbers(docs.agg(_quantiles(wide)).first()[0] or [low], "long")
+    docs = docs.withColumn("range", _count_up_to(limits, wide, F.col("place")))
+    within = docs.groupBy("range").agg(_quantiles(narrow).alias("limits")).checkpoint()
+    docs = (docs.join(F.broadcast(within), "range")
+            .withColumn("group", -(F.col("range").cast("long") * (LIMITS + 1) + _count_up_to(F.col("limits"), narrow, F.col("place"))))
+            .drop("range", "limits"))
     order = Window.orderBy("group")  # one row for each range
     heads = docs.groupBy("group").agg(F.max("place").alias("place")).withColumn("before", F.lag("group").over(order)).checkpoint()
     last = heads.agg(F.max("group")).first()[0] or 0
