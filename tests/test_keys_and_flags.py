@@ -27,6 +27,15 @@ def test_insert_if_absent_is_idempotent(spark):
     assert got == [("a", "1"), ("b", "1")]
 
 
+def test_copies_of_a_looked_up_table_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("d", None)], "id string, k bigint")
+    table = spark.createDataFrame([(1, "x"), (3, "y")], "k bigint, v string")
+    for how, expected in (("left", [("a", "x"), ("b", "x"), ("c", None), ("d", None)]), ("inner", [("a", "x"), ("b", "x")])):
+        found = keys.spread_lookup(rows, table, "k", "id", how).select("id", "v")
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(tuple(r) for r in found.collect()) == expected
+
+
 def test_mark_extracted_keeps_old_stamps(spark):
     old = dt.datetime(2024, 1, 1)
     run = dt.datetime(2026, 1, 1)
