@@ -66,10 +66,14 @@ def clean_and_score(spark: SparkSession, source: str, schema: StructType, users:
                     resources: cleaning.TextResources, scorer: sentiment.TokenScorer,
                     cleaned_out: str, log_out: str, checkpoint: str, max_files: int = 1):
     """Validate arriving submissions, clean the valid ones' comments and score
-    them; cleaned rows and sentiment rows are written per batch."""
+    them; cleaned rows and sentiment rows are written per batch.
+
+    A batch has few files, so its rows are spread over all tasks before the work starts.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = feedback.accepted_feedback(feedback.validate_feedback(feedback.parse_feedback(batch)))
-        attributed = resolve_feedback_users(valid, users)
+        # Stored once: the filter on valid rows would otherwise parse each body again.
+        validated = feedback.validate_feedback(feedback.parse_feedback(batch.repartition("post_id"))).checkpoint(eager=True)
+        attributed = resolve_feedback_users(feedback.accepted_feedback(validated), users)
         parents = attributed.select("object_id", "comentarios", "datahora", "utilizador_id")
         cleaned = cleaning.cleaned_rows(parents, "object_id", ["comentarios"], resources,
                                         keep=["datahora", "utilizador_id"]).checkpoint(eager=True)
