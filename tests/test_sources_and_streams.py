@@ -1,9 +1,10 @@
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
-from adega.plans import silver
+from adega.plans import cleaning, language, sentiment, silver
 from adega.session import fresh_folder
 from adega.sources import bronze, csv_exports, feeds
 from adega.streaming import jobs as streams
@@ -65,6 +66,42 @@ def test_merge_deliveries_order_free_and_idempotent(spark):
     assert one == sorted([("x", 2), (None, 1), ("y", 1), ("", 1)], key=repr)
 
 
+def test_merge_counts_landed_and_stored_lines_without_joining_them(spark):
+    lines = spark.createDataFrame([("f", "x", dt.datetime(2024, 1, 1))] * 3 + [("f", None, dt.datetime(2024, 2, 1))], "ficheiro string, v string, ingerido_em timestamp_ntz")
+    stored = spark.createDataFrame([("f", "x", 1), ("f", None, 1), ("g", "x", 5)], "ficheiro string, v string, ocorrencia bigint")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        added = bronze.merge_deliveries(stored, lines, ["v"])
+        assert "SortMergeJoin" not in added._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["ficheiro"], r["v"], r["ocorrencia"]) for r in added.collect()) == [("f", "x", 2), ("f", "x", 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_scoring_stream_spreads_the_rows_of_one_file(spark):
+    # Made-up submissions.
+    posts = [(f"p{i}", dt.datetime(2024, 1, 1), json.dumps({"email": f"a{i}@example.com", "comentarios": "muito bom", "classificacao": 9})) for i in range(60)]
+    schema = "post_id string, recebido_em timestamp_ntz, corpo string"
+    root = fresh_folder(spark, "score-test")
+    spark.createDataFrame(posts, schema).coalesce(1).write.parquet(f"{root}/src")
+    users = spark.createDataFrame([(7, "a3@example.com")], "utilizador_id bigint, email string")
+    weights = spark.createDataFrame([("bom", -1.0, 0.0, 1.0, 5)], "token string, negative double, neutral double, positive double, ocorrencias bigint")
+    resources = cleaning.TextResources(language.LanguageDetector(weights, []))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        streams.clean_and_score(spark, f"{root}/src", spark.read.parquet(f"{root}/src").schema, users, resources,
+                                sentiment.TokenScorer(weights), f"{root}/clean", f"{root}/log", f"{root}/ckpt")
+    finally:
+        spark.conf.set(name, old)
+    assert spark.read.parquet(f"{root}/clean").select("_metadata.file_path").distinct().count() > 1
+    log = spark.read.parquet(f"{root}/log").collect()
+    assert len(log) == 60 and {r["sentimento"] for r in log} == {"POSITIVO"}
+    assert [r["origin_id"] for r in log if r["utilizador_id"] == 7] == ["p3"]
+
+
 def test_sales_stream_equals_batch_after_restart(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/venda_bronze.parquet")
     masters = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("utilizador", "loja", "produto", "metodo_pagamento")}
