@@ -48,13 +48,13 @@ def inactive_accounts(users: DataFrame, sales: DataFrame, comments: DataFrame, f
     A person is all accounts that :func:`duplicate_customers` joins.  The unknown user stays.
     """
     people = duplicate_customers(users).select("utilizador_id", "pessoa_id")
-    accounts = users.select("utilizador_id", plain_email().alias("email")).join(people, "utilizador_id")
+    accounts = users.select("utilizador_id", plain_email().alias("email")).join(people.hint("shuffle_hash"), "utilizador_id")
     late = F.col("datahora") >= F.lit(cut)
     by_id = sales.where(late).select("utilizador_id").union(comments.where(late).select("utilizador_id")).distinct()
     by_email = feedback.where(late).select(plain_email().alias("email")).distinct()
-    active = (accounts.join(by_id, "utilizador_id", "left_semi").select("pessoa_id")
-              .union(accounts.join(by_email, "email", "left_semi").select("pessoa_id")).distinct())
-    return (accounts.join(active, "pessoa_id", "left_anti").where(F.col("utilizador_id") != UNKNOWN_USER)
+    active = (accounts.join(by_id.hint("shuffle_hash"), "utilizador_id", "left_semi").select("pessoa_id")
+              .union(accounts.join(by_email.hint("shuffle_hash"), "email", "left_semi").select("pessoa_id")).distinct())
+    return (accounts.join(active.hint("shuffle_hash"), "pessoa_id", "left_anti").where(F.col("utilizador_id") != UNKNOWN_USER)
             .select("utilizador_id", "email"))
 
 

@@ -25,6 +25,16 @@ def test_accounts_of_one_person(spark):
     assert got == {1: (1, 1), 2: (2, 3), 3: (2, 3), 4: (2, 3), 5: (5, 1), 6: (6, 1), 7: (7, 1)}
 
 
+def test_accounts_are_not_broadcast_to_link_them(spark):
+    """The people are made up for the test."""
+    born = dt.datetime(1990, 5, 1)
+    users = spark.createDataFrame([(2, "Ana", "a@x.pt", born), (3, "Rui", " A@x.pt", born), (4, "rui ", None, born), (5, None, "", born)],
+                                  "utilizador_id bigint, nome string, email string, data_nascimento timestamp_ntz")
+    links = customers.account_links(users)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in links.collect()) == [(2, 2), (2, 2), (2, 3), (3, 3), (3, 4)]
+
+
 def test_cohorts(spark, sf0001):
     sales = _accepted(spark, sf0001)
     first = {}

@@ -49,6 +49,13 @@ def test_inactive_people_leave_every_table(warehouse):
     assert erasure.erase_inactive(warehouse, dt.date(2025, 1, 2))["utilizador"] == 3
 
 
+def test_accounts_meet_their_people_without_a_broadcast(warehouse):
+    gone = erasure.inactive_accounts(*(warehouse.read(t) for t in ("utilizador", "venda", "file_csv_comentarios", "website_feedback")), CUT)
+    joins = [x for x in gone._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in x]
+    assert not [x for x in joins if "Inner" in x]
+    assert sorted(r["utilizador_id"] for r in gone.collect()) == [2, 5, 7]
+
+
 def test_facts_go_to_the_unknown_member(spark, warehouse):
     wh = warehouse
     wh.append(gold.user_members(wh.read("utilizador")).select(F.monotonically_increasing_id().alias("utilizador_key"), "nome", "regiao", "data_nascimento", "sexo"), "dim_utilizador")
