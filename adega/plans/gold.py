@@ -124,7 +124,7 @@ def user_key_map(wh: Warehouse, users: DataFrame) -> DataFrame:
     """utilizador_id -> utilizador_key through the user's natural key; NULL for a user without a member."""
     dim = wh.read("dim_utilizador").select("utilizador_key", "nome", F.col("data_nascimento").alias("_nasc"))
     return (users.select("utilizador_id", "nome", F.to_date("data_nascimento").alias("_nasc"))
-            .join(dim, ["nome", "_nasc"], "left").groupBy("utilizador_id").agg(F.min("utilizador_key").alias("utilizador_key")))
+            .join(dim.hint("shuffle_hash"), ["nome", "_nasc"], "left").groupBy("utilizador_id").agg(F.min("utilizador_key").alias("utilizador_key")))
 
 
 def fact_sales_rows(wh: Warehouse, sales: DataFrame, users: DataFrame, produto: DataFrame,

@@ -95,3 +95,22 @@ def test_rollup_subtotals_reconcile(spark, sf0001):
     for y in years:
         months = [x for x in r if x["nivel"] == 0 and x["ano"] == y["ano"]]
         assert sum(x["n_vendas"] for x in months) == y["n_vendas"]
+
+
+def _small_users(spark):
+    """Two accounts of one made-up person and one of another."""
+    born = dt.datetime(1990, 5, 1)
+    return spark.createDataFrame([(2, "Ana", born, "F", "R"), (3, "Ana", born, "F", "R"), (4, "Rui", born, "M", "R")],
+                                 "utilizador_id bigint, nome string, data_nascimento timestamp_ntz, genero string, regiao string")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_users_find_their_members_without_a_broadcast(spark):
+    wh, users = Warehouse(spark, fresh_folder(spark, "key-map")), _small_users(spark)
+    gold.load_dimension(wh, "dim_utilizador", gold.user_members(users))
+    found = gold.user_key_map(wh, users)
+    assert "Broadcast" not in _plan(found)
+    assert sorted(tuple(r) for r in found.collect()) == [(2, 1), (3, 1), (4, 2)]
