@@ -127,6 +127,14 @@ def user_key_map(wh: Warehouse, users: DataFrame) -> DataFrame:
             .join(dim.hint("shuffle_hash"), ["nome", "_nasc"], "left").groupBy("utilizador_id").agg(F.min("utilizador_key").alias("utilizador_key")))
 
 
+def member_segments(wh: Warehouse, users: DataFrame, segs: DataFrame) -> DataFrame:
+    """Each member of the user dimension with the segment of its lowest user id; tables as long as ``users`` are shuffled, never broadcast."""
+    firsts = keys.first_per_key(user_natural_key(users).select("nome", "_nasc", "utilizador_id"), ["nome", "_nasc"], ["utilizador_id"])
+    dim = wh.read("dim_utilizador").select("utilizador_key", "nome", F.col("data_nascimento").alias("_nasc"))
+    return (dim.join(firsts.hint("shuffle_hash"), ["nome", "_nasc"]).join(segs.hint("shuffle_hash"), "utilizador_id")
+            .select("utilizador_key", "nome", F.col("_nasc").alias("data_nascimento"), "cluster", "atualizado_em"))
+
+
 def fact_sales_rows(wh: Warehouse, sales: DataFrame, users: DataFrame, produto: DataFrame,
                     metodo: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
     """Accepted sales with their keys and measures, and ``reasons`` for misses.

@@ -114,3 +114,12 @@ def test_users_find_their_members_without_a_broadcast(spark):
     found = gold.user_key_map(wh, users)
     assert "Broadcast" not in _plan(found)
     assert sorted(tuple(r) for r in found.collect()) == [(2, 1), (3, 1), (4, 2)]
+
+
+def test_members_find_their_segments_without_a_broadcast(spark):
+    wh, users = Warehouse(spark, fresh_folder(spark, "member-segments")), _small_users(spark)
+    gold.load_dimension(wh, "dim_utilizador", gold.user_members(users))
+    segs = spark.createDataFrame([(2, 0), (3, 1), (4, 2)], "utilizador_id bigint, cluster int").withColumn("atualizado_em", F.current_timestamp())
+    found = gold.member_segments(wh, users, segs)
+    assert "Broadcast" not in _plan(found)
+    assert sorted((r["utilizador_key"], r["nome"], r["cluster"]) for r in found.collect()) == [(1, "Ana", 0), (2, "Rui", 2)]
