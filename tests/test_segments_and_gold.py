@@ -123,3 +123,13 @@ def test_members_find_their_segments_without_a_broadcast(spark):
     found = gold.member_segments(wh, users, segs)
     assert "Broadcast" not in _plan(found)
     assert sorted((r["utilizador_key"], r["nome"], r["cluster"]) for r in found.collect()) == [(1, "Ana", 0), (2, "Rui", 2)]
+
+
+def test_features_meet_their_users_without_a_broadcast(spark):
+    sales = spark.createDataFrame([(2, 1, 3, 6.0, dt.datetime(2025, 12, 31), 1, 1, 1)], "utilizador_id bigint, n_compras bigint, quantidade_total bigint, "
+                                  "valor_total double, ultima_compra timestamp_ntz, n_produtos bigint, n_lojas bigint, n_regioes bigint")
+    mood = spark.createDataFrame([(4, 0.5, 1)], "utilizador_id bigint, score_medio double, n_registos bigint")
+    comments = spark.createDataFrame([(2, 5)], "utilizador_id bigint, n_comentarios bigint")
+    found = segments.user_features(_small_users(spark), sales, mood, comments, dt.date(2026, 1, 1))
+    assert "Broadcast" not in _plan(found)
+    assert [(r["utilizador_id"], r["recencia_dias"], r["n_comentarios"], r["n_registos_sentimento"]) for r in found.collect()] == [(2, 1, 5, 0)]
