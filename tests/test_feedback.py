@@ -1,3 +1,4 @@
+from adega.plans.chain import resolve_feedback_users
 from adega.sources import feedback
 
 
@@ -28,3 +29,11 @@ def test_parse_and_validate(spark):
     assert out["p7"]["email"] is None and out["p7"]["reasons"] == ["classificacao", "comentarios", "email"]
     assert out["p9"]["classificacao"] == -3 and out["p9"]["source"] == "website feedback" and not out["p9"]["extracted"]
     assert len(out) == len(BODIES)
+
+
+def test_users_are_not_broadcast_to_find_them_by_email(spark):
+    rows = spark.createDataFrame([("a", "x@example.com"), ("b", "x@example.com"), ("c", ""), ("d", None), ("e", "X@example.com")], "object_id string, email string")
+    users = spark.sql("select * from values (7L, 'x@example.com'), (5L, 'x@example.com'), (9L, ''), (8L, null) as t(utilizador_id, email)")
+    found = resolve_feedback_users(rows, users)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["object_id"], r["utilizador_id"]) for r in found.collect()) == [("a", 5), ("b", 5), ("c", 1), ("d", 1), ("e", 1)]
