@@ -71,6 +71,17 @@ def test_translation_table_fallbacks(spark):
     assert sorted(got) == sorted([("olá", False), ("olá", False), ("bom dia", False), ("", False), ("nada", True)])
 
 
+def test_translations_are_not_broadcast(spark):
+    df = spark.createDataFrame([(1, "hola", "es"), (2, "hola", "es"), (3, "hola", "fr"), (4, "hola", "pt"), (5, None, "es"), (6, "hola", None), (7, "", "es")],
+                               "k int, t string, l string")
+    table = spark.sql("""select * from values ('es', 'pt', 'hola', 'olá'), ('auto', 'pt', 'hola', 'oi'), ('es', 'en', 'hola', 'hello'), ('es', 'pt', null, 'x')
+                         as t(src_lang, target_lang, text, translated)""")
+    found = language.translate(df, "t", "l", table)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.columns == ["k", "t", "l", "_untranslated"]
+    assert [r["t"] for r in found.orderBy("k").collect()] == ["olá", "olá", "oi", "hola", None, "hola", ""]
+
+
 def test_lemmatize_keeps_order(spark):
     df = spark.createDataFrame([("1", ["vinhos", "bons", "x", "vinhos"])], "k string, toks array<string>").withColumn("l", F.lit("pt"))
     forms = spark.createDataFrame([("pt", "vinhos", "vinho", "vinh"), ("pt", "bons", None, "bom")],
