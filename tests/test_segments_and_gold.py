@@ -133,3 +133,10 @@ def test_features_meet_their_users_without_a_broadcast(spark):
     found = segments.user_features(_small_users(spark), sales, mood, comments, dt.date(2026, 1, 1))
     assert "Broadcast" not in _plan(found)
     assert [(r["utilizador_id"], r["recencia_dias"], r["n_comentarios"], r["n_registos_sentimento"]) for r in found.collect()] == [(2, 1, 5, 0)]
+
+
+def test_totals_meet_known_users_without_a_broadcast(spark):
+    totals = spark.createDataFrame([(2, 6.0), (9, 1.0)], "utilizador_id bigint, valor_total double")
+    found = segments.of_known_users(totals, spark.range(2, 5).withColumnRenamed("id", "utilizador_id"))
+    assert "Broadcast" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [(2, 6.0)]
