@@ -140,3 +140,17 @@ def test_totals_meet_known_users_without_a_broadcast(spark):
     found = segments.of_known_users(totals, spark.range(2, 5).withColumnRenamed("id", "utilizador_id"))
     assert "Broadcast" not in _plan(found)
     assert [tuple(r) for r in found.collect()] == [(2, 6.0)]
+
+
+def test_segment_report_does_not_broadcast_the_clusters(spark):
+    segs = spark.sql("select * from values (2L, 0), (3L, 0), (4L, 1) as t(utilizador_id, cluster)")
+    features = spark.createDataFrame([(2, 1, 6.0, 3, 30), (3, 1, 2.0, 5, 40), (4, 2, 8.0, 1, 50)],
+                                     "utilizador_id bigint, n_compras bigint, valor_total double, recencia_dias int, idade int")
+    sales = spark.createDataFrame([(2, 1, 6.0), (3, 2, 2.0), (4, 2, 8.0)], "utilizador_id bigint, produto_id bigint, valor double")
+    products = spark.createDataFrame([(1, "Norte"), (2, "Sul")], "produto_id bigint, regiao string")
+    log = spark.createDataFrame([(2, "mau", "NEGATIVO"), (3, "bom", "POSITIVO"), (4, "", "NEUTRO")], "utilizador_id bigint, text string, sentimento string")
+    found = segments.segment_report(segs, features, sales, products, log)
+    joins = [x for x in _plan(found).splitlines() if "BroadcastHashJoin" in x]
+    assert not [x for x in joins if "utilizador_id" in x]
+    got = {r["cluster"]: (r["clientes"], r["valor"], r["regiao"], r["negativos"]) for r in found.collect()}
+    assert got == {0: (2, 8.0, "Norte", 0.5), 1: (1, 8.0, "Sul", None)}
